@@ -54,3 +54,8 @@ def parse_reading_time(date_text: Column, time_text: Column, fmt: str = READING_
     """
     joined = F.concat(date_text, F.lit(" "), time_text)
     return F.try_to_timestamp(joined, F.lit(fmt)).cast("timestamp_ntz")
+
+
+def hour_start(ts: Column) -> Column:
+    """``ts`` truncated to its clock hour, computed on the wall-clock fields (no time zone)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
