@@ -106,18 +106,21 @@ FROM pred WHERE idx >= n - 500
 
 BACKTEST_ROLLING_FORECAST_SQL = SERIES_CTE + """,
 pred AS (
-  SELECT meter_id, power_kw, w.win,
-         CASE w.win
-           WHEN 24 THEN avg(power_kw) OVER (PARTITION BY meter_id ORDER BY idx ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)
-           WHEN 48 THEN avg(power_kw) OVER (PARTITION BY meter_id ORDER BY idx ROWS BETWEEN 47 PRECEDING AND CURRENT ROW)
-           ELSE avg(power_kw) OVER (PARTITION BY meter_id ORDER BY idx ROWS BETWEEN 167 PRECEDING AND CURRENT ROW)
-         END AS p
-  FROM series, (SELECT unnest([24, 48, 168]) AS win) w
+  SELECT meter_id, power_kw,
+         avg(power_kw) OVER (PARTITION BY meter_id ORDER BY idx ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) AS p24,
+         avg(power_kw) OVER (PARTITION BY meter_id ORDER BY idx ROWS BETWEEN 47 PRECEDING AND CURRENT ROW) AS p48,
+         avg(power_kw) OVER (PARTITION BY meter_id ORDER BY idx ROWS BETWEEN 167 PRECEDING AND CURRENT ROW) AS p168
+  FROM series
+),
+long AS (
+  SELECT meter_id, power_kw, 24 AS win, p24 AS p FROM pred UNION ALL
+  SELECT meter_id, power_kw, 48, p48 FROM pred UNION ALL
+  SELECT meter_id, power_kw, 168, p168 FROM pred
 )
 SELECT meter_id, CAST(win AS INTEGER) AS "window", count(*) AS n,
        sqrt(avg((power_kw - p) * (power_kw - p))) AS rmse, avg(abs(power_kw - p)) AS mae,
        avg(abs(power_kw - p) / (power_kw + 1e-9)) * 100 AS mape
-FROM pred GROUP BY meter_id, win
+FROM long GROUP BY meter_id, win
 """
 
 RECENT_FORECAST_SQL = SERIES_CTE + """,
