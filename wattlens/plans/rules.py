@@ -151,7 +151,8 @@ _CONFIDENCE_SQL = """CASE WHEN {p} IS NULL THEN NULL WHEN {p} >= 4.0 THEN least(
   WHEN {p} <= 0.3 THEN CAST(trunc((1.0 - {p} / 0.3) * 100.0) AS INTEGER) ELSE 90 END"""
 
 
-def _decision_sql(p: str) -> str:
+def decision_sql(p: str) -> str:
+    """Reference SQL (DuckDB) for the label, priority and confidence of power ``p``."""
     return (
         f"{_LABEL_SQL.format(p=p)} AS label, CAST({_PRIORITY_SQL.format(p=p)} AS INTEGER) AS priority, "
         f"CAST({_CONFIDENCE_SQL.format(p=p)} AS INTEGER) AS confidence"
@@ -160,7 +161,7 @@ def _decision_sql(p: str) -> str:
 
 LATEST_LOAD_DECISION_SQL = SERIES_CTE + """,
 last AS (SELECT meter_id, arg_max(ts, idx) AS ts, arg_max(power_kw, idx) AS power FROM series GROUP BY meter_id)
-SELECT meter_id, ts, power, """ + _decision_sql("power") + """
+SELECT meter_id, ts, power, """ + decision_sql("power") + """
 FROM last
 """
 
@@ -173,7 +174,7 @@ j AS (
   FROM p LEFT JOIN b USING (meter_id)
 )
 SELECT probe_id, meter_id, power, baseline_mean, round(zz, 3) AS z, abs(zz) > 2 AS anomaly,
-       """ + _decision_sql("power") + """,
+       """ + decision_sql("power") + """,
        CASE WHEN power > 2.5 THEN 'reduce_heavy_loads' WHEN power < 0.3 THEN 'check_standby' ELSE 'optimal' END AS advice
 FROM j
 """
