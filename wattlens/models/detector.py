@@ -8,18 +8,17 @@ parameters; ``score`` applies them to any feature table, batch or stream.
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlens.models.iforest import Forest, fit_isolation_forest, isolation_score
+from wattlens.models.iforest import NODE_SCHEMA, Forest, fit_isolation_forest, isolation_score
 from wattlens.models.pca import Components, fit_pca
 from wattlens.models.scaling import Standardizer, fit_standardizer
 from wattlens.operators.quantiles import exact_quantile
+from wattlens.sources.sinks import path_exists, read_text, write_text
 
 # Detector settings shared by the serving and the offline model.
 TREES = 100
@@ -59,9 +58,8 @@ class SegmentDetector:
         rel = F.col("raw_score") - F.lit(self.threshold)
         return raw.withColumn("anomaly_score", rel).withColumn("anomaly", F.when(rel < 0, 1).otherwise(0))
 
-    def save(self, path: str) -> None:
-        """Store the parameters (JSON) and the forest nodes (Parquet) under ``path``."""
-        os.makedirs(path, exist_ok=True)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the parameters (JSON) and the forest nodes (Parquet) under ``path`` on the cluster file system."""
         meta = {
             "scaler": self.scaler.to_dict(),
             "components": self.components.to_dict(),
@@ -71,15 +69,17 @@ class SegmentDetector:
             "segments": self.segments,
             "contamination": self.contamination,
         }
-        with open(os.path.join(path, "detector.json"), "w") as fh:
-            json.dump(meta, fh, indent=1)
-        self.forest.nodes.to_parquet(os.path.join(path, "forest_nodes.parquet"), index=False)
+        spark.createDataFrame(self.forest.nodes, NODE_SCHEMA).write.mode("overwrite").parquet(f"{path}/forest_nodes")
+        write_text(spark, f"{path}/detector.json", json.dumps(meta, indent=1))
 
     @classmethod
-    def load(cls, path: str) -> "SegmentDetector":
-        with open(os.path.join(path, "detector.json")) as fh:
-            meta = json.load(fh)
-        nodes = pd.read_parquet(os.path.join(path, "forest_nodes.parquet"))
+    def exists(cls, spark: SparkSession, path: str) -> bool:
+        return path_exists(spark, f"{path}/detector.json")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SegmentDetector":
+        meta = json.loads(read_text(spark, f"{path}/detector.json"))
+        nodes = spark.read.parquet(f"{path}/forest_nodes").toPandas()
         forest = Forest(tuple(meta["forest_features"]), int(meta["sample_size"]), nodes)
         return cls(
             Standardizer.from_dict(meta["scaler"]),

@@ -50,7 +50,7 @@ def segment_features(spark: SparkSession, data_dir: str, kind: str = "sliding")
 
 def fitted_detector(spark: SparkSession, data_dir: str, kind: str = "sliding") -> tuple[DataFrame, SegmentDetector, DataFrame]:
     """(feature table, fitted detector, scored segments) for ``data_dir``, fitted once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), kind)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind)
     if key not in _FITTED:
         features = segment_features(spark, data_dir, kind)
         model, scored = fit_detector(spark, features, FEATURE_SETS[kind])
@@ -129,7 +129,7 @@ def _detect(spark: SparkSession, data_dir: str, kind: str, out_dir: str | None)
     if out_dir:
         features, model, _ = fitted_detector(spark, data_dir, kind)
         write_table(features, os.path.join(out_dir, f"segment_features_{kind}"))
-        model.save(os.path.join(out_dir, f"detector_{kind}"))
+        model.save(spark, os.path.join(out_dir, f"detector_{kind}"))
         write_table(series, os.path.join(out_dir, f"scored_series_{kind}"))
         return spark.read.parquet(os.path.join(out_dir, f"scored_series_{kind}"))
     return series

@@ -130,7 +130,7 @@ def analyze_rooms(spark: SparkSession, data_dir: str, out_dir: str | None = None
         write_table(totals, os.path.join(out_dir, "room_totals"))
         nested = (
             result.groupBy("request_id")
-            .agg(F.sort_array(F.collect_list(F.struct("position", "name", "power", "z", "anomaly", "label", "advice"))).alias("rooms"))
+            .agg(F.sort_array(F.collect_list(F.struct("position", "name", "power", "z", "anomaly", "label", "advice"))).alias("results"))
             .join(totals, "request_id", "right")
         )
         write_json_report(nested, os.path.join(out_dir, "room_reports"))

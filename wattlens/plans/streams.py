@@ -98,3 +98,25 @@ STREAM_ROOM_ALERTS_SQL = "WITH judged AS (" + ANALYZE_ROOMS_SQL + """)
 SELECT request_id, position, name, power, label, anomaly
 FROM judged WHERE coalesce(anomaly, false) OR label IN ('HIGH', 'CRITICAL')
 """
+
+
+def stream_segment_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Segment scores kept current as hourly readings stream in, using the stored serving detector.
+
+    The detector is fitted once on the stored feed and saved under
+    ``out_dir/model``; a rerun with the same ``out_dir`` loads it instead.
+    """
+    from wattlens.models.detector import SegmentDetector
+    from wattlens.plans.anomalies import fitted_detector
+    from wattlens.streaming import scoring
+
+    out = _out(spark, "segment_scoring", out_dir)
+    model_dir = f"{out}/model"
+    if SegmentDetector.exists(spark, model_dir):
+        model = SegmentDetector.load(spark, model_dir)
+    else:
+        _, model, _ = fitted_detector(spark, data_dir, "sliding")
+        model.save(spark, model_dir)
+    stream = table_stream(spark, data_dir, "interval_readings", max_files_per_trigger=1)
+    scoring.start_scoring(spark, stream, out, model).awaitTermination()
+    return scoring.read_scores(spark, out)

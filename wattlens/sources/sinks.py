@@ -50,3 +50,42 @@ def write_csv(df: DataFrame, path: str) -> str:
 def write_json_report(df: DataFrame, path: str) -> str:
     """JSON-lines report (nested structs and arrays kept), replaced atomically."""
     return write_table(df, path, fmt="json")
+
+
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly distributed) file system."""
+    _, fs, p = _jvm_fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def write_text(spark, path: str, text: str) -> None:
+    """Write a small text file through the cluster file system (new file, then rename over the old)."""
+    jvm, fs, p = _jvm_fs(spark, path)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(p):
+        fs.delete(p, False)
+    fs.rename(tmp, p)
+
+
+def read_text(spark, path: str) -> str | None:
+    """Contents of a small text file, or ``None`` when it does not exist."""
+    jvm, fs, p = _jvm_fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        while True:
+            line = reader.readLine()
+            if line is None:
+                break
+            lines.append(line)
+        return "\n".join(lines)
+    finally:
+        stream.close()

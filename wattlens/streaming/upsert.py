@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlens.session import scratch_path
-from wattlens.sources.sinks import _jvm_fs
+from wattlens.sources.sinks import path_exists, read_text, write_text
 
 DEFAULT_BUCKETS = 16
 
@@ -37,8 +37,7 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    _, fs, p = _jvm_fs(spark, path)
-    return bool(fs.exists(p))
+    return path_exists(spark, path)
 
 
 def upsert_latest(
@@ -75,30 +74,10 @@ def upsert_latest(
 
 def read_progress(spark: SparkSession, target: str) -> dict:
     """The progress note stored beside a merged table (empty when none)."""
-    path = f"{target.rstrip('/')}._progress.json"
-    jvm, fs, p = _jvm_fs(spark, path)
-    if not fs.exists(p):
-        return {}
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return json.loads(reader.readLine())
-    finally:
-        stream.close()
+    text = read_text(spark, f"{target.rstrip('/')}._progress.json")
+    return json.loads(text) if text else {}
 
 
 def write_progress(spark: SparkSession, target: str, note: dict) -> None:
-    """Replace the progress note beside ``target`` (written to a new file, then renamed)."""
-    path = f"{target.rstrip('/')}._progress.json"
-    jvm, fs, p = _jvm_fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(json.dumps(note, default=str).encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
-
-
+    """Replace the progress note beside ``target``."""
+    write_text(spark, f"{target.rstrip('/')}._progress.json", json.dumps(note, default=str))
