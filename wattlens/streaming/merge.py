@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlens.functions.parse import clean_double
-from wattlens.streaming.upsert import DEFAULT_BUCKETS, meter_bucket, read_progress, upsert_latest, write_progress
+from wattlens.streaming.upsert import DEFAULT_BUCKETS, meter_bucket, time_period, read_progress, upsert_latest, write_progress
 
 CURRENT_COLUMNS = ["meter_id", "ts", "interval_id", "power_kw", "voltage_v", "received_at"]
 
@@ -27,7 +27,7 @@ def interval_batch(readings: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataF
         clean_double(F.col("power_kw")).alias("power_kw"),
         "voltage_v",
         "received_at",
-        F.to_date("ts").alias("day"),
+        time_period(F.col("ts")).alias("period"),
         meter_bucket(F.col("meter_id"), buckets).alias("bucket"),
     )
 
@@ -40,7 +40,7 @@ def merge_interval_batch(spark: SparkSession, target: str, readings: DataFrame,
         interval_batch(readings, buckets),
         keys=["meter_id", "ts"],
         order=["received_at", "interval_id"],
-        partitions=["day", "bucket"],
+        partitions=["period", "bucket"],
     )
 
 

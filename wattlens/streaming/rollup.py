@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wattlens.functions.parse import hour_start
 from wattlens.operators.minutes import typed_minutes
 from wattlens.session import checkpoint_dir
-from wattlens.streaming.upsert import DEFAULT_BUCKETS, meter_bucket, upsert_latest
+from wattlens.streaming.upsert import DEFAULT_BUCKETS, meter_bucket, time_period, upsert_latest, write_partitions
 
 # Kept power of a minute reading in kW: above LOW_KW, at most HIGH_KW.
 LOW_KW = 0.0
@@ -34,7 +34,7 @@ def minute_rows(raw: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
         "reading_id",
         F.col("global_active_power").alias("power_kw"),
         "received_at",
-        F.to_date("reading_time").alias("day"),
+        time_period(F.col("reading_time")).alias("period"),
         meter_bucket(F.col("meter_id"), buckets).alias("bucket"),
     )
 
@@ -47,7 +47,7 @@ def hourly_rollup(state: DataFrame) -> DataFrame:
     """
     p = F.col("power_kw")
     kept = p.isNotNull() & (p > LOW_KW) & (p <= HIGH_KW)
-    return state.groupBy("meter_id", hour_start(F.col("reading_time")).alias("hour_start"), "day", "bucket").agg(
+    return state.groupBy("meter_id", hour_start(F.col("reading_time")).alias("hour_start"), "period", "bucket").agg(
         F.count_if(kept).cast("long").alias("readings"), F.avg(F.when(kept, p)).alias("mean_power_kw")
     )
 
@@ -60,16 +60,10 @@ def apply_minute_batch(spark: SparkSession, out_dir: str, raw_batch: DataFrame,
     rows = minute_rows(raw_batch, buckets).checkpoint()
     if rows.isEmpty():
         return
-    upsert_latest(spark, state_path, rows, ["meter_id", "reading_time"], ["received_at", "reading_id"], ["day", "bucket"])
-    touched = rows.select("day", "bucket").distinct()
-    state = spark.read.parquet(state_path).join(touched, ["day", "bucket"], "left_semi")
-    (
-        hourly_rollup(state)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day", "bucket")
-        .parquet(hourly_path)
-    )
+    upsert_latest(spark, state_path, rows, ["meter_id", "reading_time"], ["received_at", "reading_id"], ["period", "bucket"])
+    touched = rows.select("period", "bucket").distinct()
+    state = spark.read.parquet(state_path).join(touched, ["period", "bucket"], "left_semi")
+    write_partitions(hourly_rollup(state), hourly_path, ["period", "bucket"])
 
 
 def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:

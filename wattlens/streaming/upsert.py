@@ -21,7 +21,19 @@ from pyspark.sql import functions as F
 from wattlens.session import scratch_path
 from wattlens.sources.sinks import path_exists, read_text, write_text
 
-DEFAULT_BUCKETS = 16
+# Meter buckets per time period. Size it so one (period, bucket) partition
+# holds roughly a gigabyte: the default suits a few hundred gigabytes; a
+# 100 TB table wants thousands.
+DEFAULT_BUCKETS = 8
+
+
+def time_period(ts: Column) -> Column:
+    """The calendar month of ``ts`` (its first day), the time part of a partition.
+
+    Readings arrive at most weeks late, so a batch touches one or two months of
+    each bucket it contains.
+    """
+    return F.trunc(F.to_date(ts), "month")
 
 
 def meter_bucket(meter: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -54,22 +66,32 @@ def upsert_latest(
     day and meter bucket), so a key never moves between partitions.
     """
     columns = batch.columns
-    if table_exists(spark, target):
-        touched = batch.select(*partitions).distinct()
-        current = spark.read.parquet(target).select(*columns).join(touched, list(partitions), "left_semi")
-        combined = current.unionByName(batch)
-    else:
-        combined = batch
-    merged = latest_by_key(combined, keys, order).select(*columns)
+    if not table_exists(spark, target):
+        write_partitions(latest_by_key(batch, keys, order).select(*columns), target, partitions, dynamic=False)
+        return
+    touched = batch.select(*partitions).distinct()
+    current = spark.read.parquet(target).select(*columns).join(touched, list(partitions), "left_semi")
+    merged = latest_by_key(current.unionByName(batch), keys, order).select(*columns)
+    # The target is read and replaced in one job, so the merged partitions go
+    # through a staging folder first.
     staging = scratch_path(spark, f"upsert-staging-{uuid.uuid4().hex}")
-    merged.write.mode("overwrite").partitionBy(*partitions).parquet(staging)
+    write_partitions(merged, staging, partitions, dynamic=False)
     staged = spark.read.parquet(staging).select(*columns)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(target)
-    )
+    write_partitions(staged, target, partitions, dynamic=True)
+
+
+def write_partitions(df: DataFrame, path: str, partitions: Sequence[str], dynamic: bool = True) -> None:
+    """Write ``df`` partitioned by ``partitions``, one writer per partition value.
+
+    The rebalance hint groups rows by partition value so each folder gets few
+    files, and lets adaptive execution split a partition value that is very
+    large instead of leaving it to one task. With ``dynamic`` only the
+    partitions present in ``df`` are replaced.
+    """
+    writer = df.hint("rebalance", *partitions).write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partitions).parquet(path)
 
 
 def read_progress(spark: SparkSession, target: str) -> dict:
