@@ -69,16 +69,9 @@ def test_contamination_flags_law(spark):
 
 
 def test_running_sums_across_buckets(spark):
-    import wattlens.operators.running as running
-
     rows = [(float(i), i % 3) for i in range(1000)]
     df = spark.createDataFrame(rows, "t double, v long")
-    old = running.ROWS_PER_BUCKET
-    running.ROWS_PER_BUCKET = 90
-    try:
-        out = running_sums(df, "t", ["v"], descending=True).orderBy(F.col("t").desc()).collect()
-    finally:
-        running.ROWS_PER_BUCKET = old
+    out = running_sums(df, "t", ["v"], descending=True, rows_per_bucket=90).orderBy(F.col("t").desc()).collect()
     want = np.cumsum([r[1] for r in sorted(rows, reverse=True)])
     assert [r["cum_v"] for r in out] == list(want)
 
@@ -132,3 +125,21 @@ def test_planted_days_rank_among_most_isolated(spark):
     assert scored.where(F.col("anomaly") == 1).count() == math.ceil(0.01 * (model.segments - 1))
     again = model.score(spark, features.repartition(4)).orderBy("segment_id").select("raw_score").collect()
     assert again == scored.orderBy("segment_id").select("raw_score").collect()
+
+
+def test_global_row_index_across_buckets(spark):
+    from wattlens.operators.series import global_row_index
+
+    df = spark.createDataFrame([(float((i * 7919) % 1000),) for i in range(1000)], "t double")
+    out = global_row_index(df, "t", rows_per_bucket=64).orderBy("t").collect()
+    assert [r["idx"] for r in out] == list(range(1000))
+
+
+def test_column_resolution(spark):
+    from wattlens.sources.columns import detect_numeric_column, resolve_value_column
+
+    df = spark.createDataFrame([("a", "1.5", 2.0), ("b", "?", 3.0), ("c", "2", 4.0)], "name string, txt string, v double")
+    assert detect_numeric_column(df) == "txt"
+    assert resolve_value_column(df).columns == ["name", "txt", "power_kw"]
+    named = spark.createDataFrame([(1.0,)], "Global_active_power double")
+    assert resolve_value_column(named).columns == ["power_kw"]

@@ -65,3 +65,10 @@ def weekday_bucket_profile(df: DataFrame, value: str = "power_kw", keys: Sequenc
         F.weekday(ts).cast("int").alias("weekday"),
         time_of_day_bucket(F.hour(ts)).alias("bucket"),
     ).agg(F.avg(value).alias("avg_power_kw"), F.count(F.lit(1)).alias("readings"))
+
+
+def weekday_pivot_by_year(daily: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, value: str = "daily_mean", day: str = "day") -> DataFrame:
+    """As ``weekday_pivot`` but keeping ISO weeks of different ISO years apart (adds ``year``)."""
+    iso_year = F.year(F.date_add(F.col(day), 3 - F.weekday(F.col(day))))
+    tagged = daily.withColumn("year", iso_year.cast("int"))
+    return weekday_pivot(tagged, [*keys, "year"], value, day)

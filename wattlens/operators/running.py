@@ -20,13 +20,21 @@ ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 10_000
 
 
-def running_sums(df: DataFrame, order: str, cols: Sequence[str], descending: bool = True, prefix: str = "cum_") -> DataFrame:
+def running_sums(
+    df: DataFrame,
+    order: str,
+    cols: Sequence[str],
+    descending: bool = True,
+    prefix: str = "cum_",
+    rows_per_bucket: int | None = None,
+) -> DataFrame:
     """Adds ``cum_<c>``: the sum of ``c`` over all rows up to and including this one in ``order``.
 
     ``order`` must be unique and non-NULL (aggregate to distinct values first).
     """
     total_rows = df.count()
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(total_rows / ROWS_PER_BUCKET)))
+    per_bucket = rows_per_bucket or ROWS_PER_BUCKET
+    buckets = max(1, min(MAX_BUCKETS, math.ceil(total_rows / per_bucket)))
     o = F.col(order)
     if buckets == 1:
         tagged = df.withColumn("_bucket", F.lit(0))

@@ -95,3 +95,26 @@ def current_readings(readings: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) ->
 def series_length(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, name: str = "n") -> DataFrame:
     """Adds the number of rows of each series to every row."""
     return df.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+
+
+def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
+    """Rows with no NULL (and no NaN) in ``subset`` (all columns when omitted)."""
+    cols = list(subset) if subset else df.columns
+    out = df.dropna(subset=cols)
+    for name, dtype in df.dtypes:
+        if name in cols and dtype in ("double", "float"):
+            out = out.where(~F.isnan(F.col(name)))
+    return out
+
+
+def global_row_index(df: DataFrame, order: str, name: str = "idx", rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """0-based position of every row in one global order (``order`` unique), without a one-task window.
+
+    Rows are cut into value ranges, ranked inside their range, and shifted by
+    the number of rows in the earlier ranges (the running-sum operator).
+    """
+    from wattlens.operators.running import running_sums
+
+    ones = df.withColumn("_one", F.lit(1).cast("long"))
+    counted = running_sums(ones, order, ["_one"], descending=False, rows_per_bucket=rows_per_bucket)
+    return counted.withColumn(name, F.col("cum__one") - 1).drop("_one", "cum__one")
