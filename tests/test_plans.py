@@ -12,9 +12,14 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_series_trend_and_ranking_shuffle_once(spark, small_dir):
+def test_series_dedupes_before_shuffle_and_windows_share_one_partitioning(spark, small_dir):
     plan = _plan(trends.sharpest_drop_hours(spark, small_dir))
-    assert plan.count("Exchange hashpartitioning") == 1
+    # Copies collapse in a partial hash aggregate before the (meter, hour) shuffle;
+    # every later window reuses the single shuffle by meter.
+    assert "partial_max_by" in plan and "SortAggregate" not in plan
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    assert any("hashpartitioning(meter_id#" in line and "ts#" not in line for line in exchanges)
     assert "WindowGroupLimit" in plan
 
 

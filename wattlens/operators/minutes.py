@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlens.functions.parse import normalize_meter_id, parse_number, parse_reading_time
+from wattlens.operators.series import arrival_order
 
 # The measures of a raw minute reading, in upload order.
 MEASURES = [
@@ -41,10 +42,9 @@ def latest_minutes(typed: DataFrame) -> DataFrame:
     Rows without a valid time are left out.
     """
     valid = typed.where(F.col("reading_time").isNotNull())
-    payload = F.struct("reading_id", *MEASURES, "received_at")
-    rank = F.struct("received_at", "reading_id")
-    merged = valid.groupBy("meter_id", "reading_time").agg(F.max_by(payload, rank).alias("_r"))
-    return merged.select("meter_id", "reading_time", "_r.reading_id", *[f"_r.{m}" for m in MEASURES], "_r.received_at")
+    ranked = valid.withColumn("_rank", arrival_order(F.col("received_at"), F.col("reading_id")))
+    rest = ["reading_id", *MEASURES, "received_at"]
+    return ranked.groupBy("meter_id", "reading_time").agg(*[F.max_by(c, "_rank").alias(c) for c in rest])
 
 
 def _missing_text(text: Column) -> Column:

@@ -30,26 +30,46 @@ def valid_power(power: Column, lo: float = LOWER_KW, hi: float = UPPER_KW, inclu
     return power.isNotNull() & ~F.isnan(power) & (power > lo) & upper
 
 
+def arrival_order(arrival: Column, tiebreak: Column) -> Column:
+    """One sortable number for (arrival time, id): microseconds since 1970 then the id.
+
+    A decimal(38, 0) keeps both exactly and, unlike a struct, can be the
+    ordering of ``max_by`` inside a hash aggregate (no sort needed).
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, arrival).cast("decimal(38,0)")
+    shifted_id = tiebreak.cast("decimal(38,0)") + F.lit(str(2**63)).cast("decimal(38,0)")
+    return micros * F.lit(str(10**20)).cast("decimal(38,0)") + shifted_id
+
+
 def latest_per_instant(
     readings: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
     ts: str = "ts",
     arrival: str = "received_at",
     tiebreak: str = "interval_id",
+    method: str = "aggregate",
 ) -> DataFrame:
     """One row per key and instant: the latest arrival, ties to the highest ``tiebreak``.
 
-    Resends and corrections of the same instant collapse to the current value.
-    Implemented as a ``lag`` over the per-key order (instant, newest first), so
-    the same sort also serves the row numbering that usually follows.
+    ``aggregate`` (the default) is a hash aggregate with a partial phase before
+    the shuffle, so resent copies collapse where they are read however many
+    there are of one instant. ``window`` uses a ``lag`` over the per-key order
+    instead, saving a shuffle when copies are known to be few.
     """
-    order = [F.col(ts), F.col(arrival).desc(), F.col(tiebreak).desc()]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    prev = F.lag(ts).over(w)
-    return (
-        readings.withColumn("_prev_instant", prev)
-        .where(F.col("_prev_instant").isNull() | (F.col("_prev_instant") != F.col(ts)))
-        .drop("_prev_instant")
+    if method == "window":
+        order = [F.col(ts), F.col(arrival).desc(), F.col(tiebreak).desc()]
+        w = Window.partitionBy(*keys).orderBy(*order)
+        prev = F.lag(ts).over(w)
+        return (
+            readings.withColumn("_prev_instant", prev)
+            .where(F.col("_prev_instant").isNull() | (F.col("_prev_instant") != F.col(ts)))
+            .drop("_prev_instant")
+        )
+    rank = arrival_order(F.col(arrival), F.col(tiebreak))
+    rest = [c for c in readings.columns if c not in (*keys, ts)]
+    return readings.withColumn("_rank", rank).groupBy(*keys, ts).agg(
+        *[F.max_by(c, "_rank").alias(c) for c in rest]
     )
 
 

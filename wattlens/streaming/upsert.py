@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlens.operators.series import arrival_order
 from wattlens.session import scratch_path
 from wattlens.sources.sinks import path_exists, read_text, write_text
 
@@ -42,10 +43,19 @@ def meter_bucket(meter: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key the row with the greatest ``order`` tuple (a partial aggregate before the shuffle)."""
+    """Per key the row with the greatest ``order`` tuple (a partial aggregate before the shuffle).
+
+    An (arrival time, id) order is packed into one exact decimal so the
+    aggregate stays hash-based; other orders compare as a struct.
+    """
     rest = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*rest), F.struct(*order)).alias("_r")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
+    types = dict(df.dtypes)
+    if len(order) == 2 and types[order[0]] == "timestamp_ntz" and types[order[1]] in ("bigint", "int"):
+        rank = arrival_order(F.col(order[0]), F.col(order[1]))
+    else:
+        rank = F.struct(*order)
+    ranked = df.withColumn("_rank", rank)
+    return ranked.groupBy(*keys).agg(*[F.max_by(c, "_rank").alias(c) for c in rest])
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
