@@ -41,8 +41,10 @@ def chunked_fill(
     def valued(c: str) -> Column:
         return F.when(F.col(c).isNotNull(), F.col(order))
 
-    summary = tagged.groupBy(*ck).agg(
-        *[F.max_by(F.col(c), valued(c)).alias(f"_last_{c}") for c in cols],
+    # The summary is aggregated from the windowed rows, which are already
+    # partitioned by (key, chunk): no second scan and no extra shuffle.
+    summary = local.groupBy(*ck).agg(
+        *[F.max_by(F.col(f"_f_{c}"), F.col(order)).alias(f"_last_{c}") for c in cols],
         *[F.min_by(F.col(c), valued(c)).alias(f"_first_{c}") for c in cols],
     )
     ordered = Window.partitionBy(*keys).orderBy("_chunk")
