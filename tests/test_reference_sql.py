@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same
-from wattlens.plans import anomalies, distribution, dumps, evaluation, forecasts, minutes, profiles, rules, segments, streams, trends
+from wattlens.plans import anomalies, distribution, dumps, evaluation, forecasts, minutes, profiles, quality, rules, segments, streams, trends
 
 PAIRS = {
     "sliding_trend_indices": (trends.sliding_trend_indices, trends.SLIDING_TREND_INDICES_SQL),
@@ -55,6 +55,7 @@ PAIRS = {
     "stream_load_decisions": (streams.stream_load_decisions, streams.STREAM_LOAD_DECISIONS_SQL),
     "stream_probe_alerts": (streams.stream_probe_alerts, streams.STREAM_PROBE_ALERTS_SQL),
     "stream_room_alerts": (streams.stream_room_alerts, streams.STREAM_ROOM_ALERTS_SQL),
+    "meter_gap_report": (quality.meter_gap_report, quality.METER_GAP_REPORT_SQL),
 }
 
 # Jobs whose input cleaning is most exposed to NULLs, repeated rows and junk text.
