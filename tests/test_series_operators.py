@@ -189,3 +189,16 @@ def test_day_labels_majority(spark):
     df = spark.createDataFrame(rows, "meter_id string, day date, is_anomaly int")
     out = {(r["day"].day, r["truth"]) for r in majority_day_labels(df).collect()}
     assert out == {(1, 1), (4, 0)}
+
+
+def test_head_and_tail_rows_per_key(spark):
+    from tests.helpers import multi_series
+    from wattlens.operators.series import filter_flagged, head_rows, tail_rows
+
+    df = multi_series(spark, {"A": [1, 2, 3, 4, 5], "B": [9, 8]})
+    heads = sorted((r["meter_id"], r["idx"]) for r in head_rows(df, 2).collect())
+    tails = sorted((r["meter_id"], r["idx"]) for r in tail_rows(df, 2).collect())
+    assert heads == [("A", 0), ("A", 1), ("B", 0), ("B", 1)]
+    assert tails == [("A", 3), ("A", 4), ("B", 0), ("B", 1)]
+    flagged = df.withColumn("anomaly", (F.col("power_kw") > 4).cast("int"))
+    assert filter_flagged(flagged).count() == 3 and filter_flagged(flagged, 0).count() == 4

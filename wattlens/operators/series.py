@@ -138,3 +138,26 @@ def global_row_index(df: DataFrame, order: str, name: str = "idx", rows_per_buck
     ones = df.withColumn("_one", F.lit(1).cast("long"))
     counted = running_sums(ones, order, ["_one"], descending=False, rows_per_bucket=rows_per_bucket)
     return counted.withColumn(name, F.col("cum__one") - 1).drop("_one", "cum__one")
+
+
+def head_rows(df: DataFrame, n: int, keys: Sequence[str] = DEFAULT_KEYS, order: Sequence[str] = ("ts",)) -> DataFrame:
+    """The first ``n`` rows of each key in ``order`` (a per-key top-k; each task keeps ``n`` per key)."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
+
+
+def tail_rows(df: DataFrame, n: int, keys: Sequence[str] = DEFAULT_KEYS, order: Sequence[str] = ("ts",)) -> DataFrame:
+    """The last ``n`` rows of each key in ``order`` (returned unordered; sort by ``order`` to read them)."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order]))
+    return df.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
+
+
+def filter_flagged(df: DataFrame, flag: int = 1, column: str = "anomaly") -> DataFrame:
+    """Rows whose anomaly flag equals ``flag`` (1 anomalous, 0 normal)."""
+    return df.where(F.col(column) == flag)
+
+
+def sort_by_time(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, ts: str = "ts", within_partitions: bool = True) -> DataFrame:
+    """Rows ordered by key and time: a per-partition sort before a write, or a global sort."""
+    cols = [*keys, ts]
+    return df.sortWithinPartitions(*cols) if within_partitions else df.orderBy(*cols)
