@@ -29,11 +29,11 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "voltage_v" not in scan
 
 
-def test_python_udfs_only_in_the_forest():
+def test_python_only_in_the_forest_and_the_density_sum():
     users = set()
     for path in PACKAGE.rglob("*.py"):
         tree = ast.parse(path.read_text())
         for node in ast.walk(tree):
             if isinstance(node, ast.Attribute) and node.attr in {"pandas_udf", "udf", "applyInPandas", "mapInPandas"}:
                 users.add(path.name)
-    assert users == {"iforest.py"}
+    assert users == {"iforest.py", "stats.py"}

@@ -15,4 +15,13 @@ millions. Sub-packages:
 - ``streaming``: Structured Streaming and incremental (upsert) versions.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python workers (growing and scoring isolation
+# trees, the kernel density sum) are shipped by value, so executors need only
+# NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

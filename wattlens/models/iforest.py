@@ -20,18 +20,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-import wattlens
-
-# The tree-growing and scoring functions run in Python workers. Shipping this
-# package's functions by value lets them run where the package is not installed
-# on the executors (they only need NumPy and pandas).
-cloudpickle.register_pickle_by_value(wattlens)
-
 EULER_GAMMA = 0.5772156649
 
 NODE_SCHEMA = (

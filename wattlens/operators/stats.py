@@ -10,6 +10,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,6 +126,27 @@ def boxplot_stats(df: DataFrame, value: str = "power_kw", keys: Sequence[str] =
     )
 
 
+def _density_on_grid(keys: Sequence[str], points: int):
+    def density(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = pdf.iloc[0]
+        v = pdf["_v"].to_numpy(dtype=float)
+        c = pdf["_c"].to_numpy(dtype=float)
+        n, h, lo, hi = float(first["_n"]), float(first["_h"]), float(first["_lo"]), float(first["_hi"])
+        j = np.arange(points, dtype=float)
+        x = lo + (j * (hi - lo)) / (points - 1)
+        out = np.empty(points)
+        step = max(1, 4_000_000 // max(len(v), 1))
+        for start in range(0, points, step):
+            u = (x[start : start + step, None] - v[None, :]) / h
+            out[start : start + step] = (np.exp(-(u * u) / 2.0) * c[None, :]).sum(axis=1)
+        frame = pd.DataFrame({"j": np.arange(points, dtype=np.int32), "x": x, "density": out / (n * h * math.sqrt(2 * math.pi))})
+        for k in reversed(keys):
+            frame.insert(0, k, first[k])
+        return frame
+
+    return density
+
+
 def kernel_density(
     df: DataFrame,
     value: str = "power_kw",
@@ -135,9 +158,12 @@ def kernel_density(
 
     Bandwidth ``0.9 * min(sd, iqr/1.34) * n^-0.2`` (sample sd, interpolated
     quartiles); when that minimum is 0 the first non-zero of sd, |first value|
-    and 1 stands in. The sum runs over the key's distinct values weighted by
-    their counts, so the result is exact; the distinct values of one key are
-    bounded by its series length. Keys with one row or a zero range give no rows.
+    and 1 stands in. The bandwidth and range come from Spark aggregates; the
+    sum over the key's distinct values (weighted by their counts) is exact and
+    runs as one vectorised NumPy evaluation per key in ``applyInPandas``. A
+    key's distinct values are bounded by its series length, and grid chunks
+    bound the memory of one evaluation. Keys with one row or a zero range give
+    no rows.
     """
     distinct = df.groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     q = F.percentile(F.col(value), [0.25, 0.75])
@@ -155,21 +181,13 @@ def kernel_density(
     )
     base = F.when(spread != 0, spread).otherwise(fallback)
     bandwidth = 0.9 * base * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
-    support = distinct.groupBy(*keys).agg(F.collect_list(F.struct("_v", "_c")).alias("_vals"))
-    grid = (
-        moments.where((F.col("_n") >= 2) & (F.col("_hi") > F.col("_lo")))
-        .withColumn("_h", bandwidth)
-        .join(support, list(keys))
-        .withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-        .withColumn("x", F.col("_lo") + F.col("j") * (F.col("_hi") - F.col("_lo")) / (points - 1))
-    )
-    norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
-    total = F.aggregate(
-        "_vals",
-        F.lit(0.0),
-        lambda acc, e: acc + e["_c"] * F.exp(-F.pow((F.col("x") - e["_v"]) / F.col("_h"), 2) / 2),
+    params = moments.where((F.col("_n") >= 2) & (F.col("_hi") > F.col("_lo"))).select(
+        *keys, "_n", bandwidth.alias("_h"), "_lo", "_hi"
     )
-    return grid.select(*keys, F.col("j").cast("int").alias("j"), "x", (total / norm).alias("density"))
+    support = distinct.join(params, list(keys))
+    key_types = ", ".join(f"{k} {t}" for k, t in df.select(*keys).dtypes)
+    schema = f"{key_types}, j int, x double, density double"
+    return support.groupBy(*keys).applyInPandas(_density_on_grid(list(keys), points), schema)
 
 
 def downsample_even(series: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, k: int = 5000, position: str = "idx") -> DataFrame:
