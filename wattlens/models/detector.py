@@ -18,7 +18,7 @@ from wattlens.models.iforest import NODE_SCHEMA, Forest, fit_isolation_forest, i
 from wattlens.models.pca import Components, fit_pca
 from wattlens.models.scaling import Standardizer, fit_standardizer
 from wattlens.operators.quantiles import exact_quantile
-from wattlens.sources.sinks import path_exists, read_text, write_text
+from wattlens.sources.sinks import path_exists, read_text, write_table, write_text
 
 # Detector settings shared by the serving and the offline model.
 TREES = 100
@@ -69,7 +69,7 @@ class SegmentDetector:
             "segments": self.segments,
             "contamination": self.contamination,
         }
-        spark.createDataFrame(self.forest.nodes, NODE_SCHEMA).write.mode("overwrite").parquet(f"{path}/forest_nodes")
+        write_table(spark.createDataFrame(self.forest.nodes, NODE_SCHEMA), f"{path}/forest_nodes")
         write_text(spark, f"{path}/detector.json", json.dumps(meta, indent=1))
 
     @classmethod

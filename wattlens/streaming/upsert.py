@@ -5,8 +5,10 @@ associative and commutative, so merging batches in any split, or merging the
 same batch twice, gives the same table as one merge of everything. A merge
 reads only the target partitions the batch touches (a semi-join on the
 partition columns, which prunes files), writes the merged partitions to a
-staging folder in the shared checkpoint location, then replaces exactly those
-partitions of the target (dynamic partition overwrite).
+hidden staging folder inside the target (same file system, so renames work),
+then swaps exactly those
+partition folders into the target; replaced folders are moved aside, never
+deleted.
 """
 
 from __future__ import annotations
@@ -19,8 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlens.operators.series import arrival_order
-from wattlens.session import scratch_path
-from wattlens.sources.sinks import path_exists, read_text, write_text
+from wattlens.sources.sinks import _jvm_fs, append_note, latest_note, path_exists
 
 # Meter buckets per time period. Size it so one (period, bucket) partition
 # holds roughly a gigabyte: the default suits a few hundred gigabytes; a
@@ -84,10 +85,9 @@ def upsert_latest(
     merged = latest_by_key(current.unionByName(batch), keys, order).select(*columns)
     # The target is read and replaced in one job, so the merged partitions go
     # through a staging folder first.
-    staging = scratch_path(spark, f"upsert-staging-{uuid.uuid4().hex}")
+    staging = f"{target.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     write_partitions(merged, staging, partitions, dynamic=False)
-    staged = spark.read.parquet(staging).select(*columns)
-    write_partitions(staged, target, partitions, dynamic=True)
+    swap_partitions(spark, staging, target)
 
 
 def write_partitions(df: DataFrame, path: str, partitions: Sequence[str], dynamic: bool = True) -> None:
@@ -95,21 +95,64 @@ def write_partitions(df: DataFrame, path: str, partitions: Sequence[str], dynami
 
     The rebalance hint groups rows by partition value so each folder gets few
     files, and lets adaptive execution split a partition value that is very
-    large instead of leaving it to one task. With ``dynamic`` only the
-    partitions present in ``df`` are replaced.
+    large instead of leaving it to one task. With ``dynamic`` the rows go to a
+    staging folder first and then replace exactly the partitions they cover
+    (see ``swap_partitions``); otherwise ``path`` must not exist yet.
     """
-    writer = df.hint("rebalance", *partitions).write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partitions).parquet(path)
+    spark = df.sparkSession
+    writer = df.hint("rebalance", *partitions).write.mode("errorifexists").partitionBy(*partitions)
+    if not dynamic or not table_exists(spark, path):
+        writer.parquet(path)
+        return
+    staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    writer.parquet(staging)
+    swap_partitions(spark, staging, path)
+
+
+def swap_partitions(spark: SparkSession, staging: str, target: str) -> int:
+    """Move every partition folder of ``staging`` into ``target``, replacing the same partition.
+
+    A replaced partition folder is renamed into ``target/_retired/<id>/``
+    (hidden from readers by its leading underscore), so no data is deleted.
+    Returns the number of partitions moved; it is bounded by the partitions a
+    batch touches.
+    """
+    jvm, fs, root = _jvm_fs(spark, staging)
+    retired_root = f"{target.rstrip('/')}/_retired/{uuid.uuid4().hex}"
+    moved = 0
+
+    def leaves(folder, rel):
+        subdirs = [s for s in fs.listStatus(folder) if s.isDirectory() and "=" in str(s.getPath().getName())]
+        if not subdirs:
+            yield folder, rel
+            return
+        for sub in subdirs:
+            name = str(sub.getPath().getName())
+            yield from leaves(sub.getPath(), f"{rel}/{name}" if rel else name)
+
+    for folder, rel in list(leaves(root, "")):
+        if not rel:
+            continue
+        dest = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/{rel}")
+        if fs.exists(dest):
+            aside = jvm.org.apache.hadoop.fs.Path(f"{retired_root}/{rel}")
+            fs.mkdirs(aside.getParent())
+            if not fs.rename(dest, aside):
+                raise OSError(f"could not move partition {rel} aside")
+        else:
+            fs.mkdirs(dest.getParent())
+        if not fs.rename(folder, dest):
+            raise OSError(f"could not move partition {rel} into {target}")
+        moved += 1
+    return moved
 
 
 def read_progress(spark: SparkSession, target: str) -> dict:
-    """The progress note stored beside a merged table (empty when none)."""
-    text = read_text(spark, f"{target.rstrip('/')}._progress.json")
+    """The newest progress note kept beside a merged table (empty when none)."""
+    text = latest_note(spark, f"{target.rstrip('/')}._progress")
     return json.loads(text) if text else {}
 
 
 def write_progress(spark: SparkSession, target: str, note: dict) -> None:
-    """Replace the progress note beside ``target``."""
-    write_text(spark, f"{target.rstrip('/')}._progress.json", json.dumps(note, default=str))
+    """Record progress beside ``target`` (notes are appended, the newest counts)."""
+    append_note(spark, f"{target.rstrip('/')}._progress", json.dumps(note, default=str))
