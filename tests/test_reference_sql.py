@@ -56,6 +56,7 @@ PAIRS = {
     "stream_probe_alerts": (streams.stream_probe_alerts, streams.STREAM_PROBE_ALERTS_SQL),
     "stream_room_alerts": (streams.stream_room_alerts, streams.STREAM_ROOM_ALERTS_SQL),
     "meter_gap_report": (quality.meter_gap_report, quality.METER_GAP_REPORT_SQL),
+    "forecast_error_by_bucket": (forecasts.forecast_error_by_bucket, forecasts.FORECAST_ERROR_BY_BUCKET_SQL),
 }
 
 # Jobs whose input cleaning is most exposed to NULLs, repeated rows and junk text.

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattlens.functions.rules import time_of_day_bucket
 from wattlens.operators.forecast import error_metrics, residual_columns, stack_windows
 from wattlens.operators.windows import trailing_mean
 from wattlens.plans.common import SERIES_CTE, meter_series
@@ -85,6 +86,22 @@ def recent_forecast(spark: SparkSession, data_dir: str, w: int = 24, last: int =
     return kept.select("meter_id", "ts", F.col("power_kw").alias("actual"), "predicted", rmse.alias("rmse"))
 
 
+def forecast_error_by_bucket(spark: SparkSession, data_dir: str, w: int = 24) -> DataFrame:
+    """Back-test errors of the ``w``-row trailing mean per meter and time-of-day bucket.
+
+    Shows at which times of day the simple forecast misses most (for example
+    the evening peak). Predictions are those of the back-test (current row
+    included, partial windows at the start); errors are grouped by the bucket
+    of the predicted reading.
+    """
+    series = meter_series(spark, data_dir)
+    pred = trailing_mean(F.col("power_kw"), KEYS, ["ts"], w, include_current=True)
+    framed = series.withColumn("prediction", pred).withColumn("bucket", time_of_day_bucket(F.hour("ts")))
+    return framed.groupBy("meter_id", "bucket").agg(
+        F.count(F.lit(1)).alias("n"), *error_metrics(F.col("power_kw"), F.col("prediction"))
+    )
+
+
 ROLLING_FORECAST_NEXT_HOUR_SQL = SERIES_CTE + """
 SELECT meter_id, ts, power_kw,
   avg(power_kw) OVER (PARTITION BY meter_id ORDER BY idx ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS pred_24,
@@ -134,3 +151,17 @@ SELECT meter_id, ts, power_kw AS actual, predicted,
        sqrt(avg((power_kw - predicted) * (power_kw - predicted)) OVER (PARTITION BY meter_id)) AS rmse
 FROM kept
 """
+
+FORECAST_ERROR_BY_BUCKET_SQL = SERIES_CTE + """,
+pred AS (
+  SELECT meter_id, power_kw,
+         CASE WHEN hour(ts) < 6 THEN 'night' WHEN hour(ts) < 9 THEN 'morning'
+              WHEN hour(ts) < 12 THEN 'late_morning' WHEN hour(ts) < 14 THEN 'noon'
+              WHEN hour(ts) < 18 THEN 'afternoon' WHEN hour(ts) < 21 THEN 'evening' ELSE 'late_evening' END AS bucket,
+         avg(power_kw) OVER (PARTITION BY meter_id ORDER BY idx ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) AS p
+  FROM series
+)
+SELECT meter_id, bucket, count(*) AS n, sqrt(avg((power_kw - p) * (power_kw - p))) AS rmse,
+       avg(abs(power_kw - p)) AS mae, avg(abs(power_kw - p) / (power_kw + 1e-9)) * 100 AS mape
+FROM pred GROUP BY meter_id, bucket
+"""
