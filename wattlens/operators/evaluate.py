@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlens.operators.running import running_sums
+from wattlens.session import checkpoint_dir
 
 # Added to denominators so empty classes give 0 instead of an error.
 RATIO_EPS = 1e-9
@@ -43,10 +44,13 @@ def confusion_counts(df: DataFrame, truth: str = "truth", pred: str = "pred") ->
 
 
 def _score_counts(df: DataFrame, truth: str, score: str) -> DataFrame:
-    return df.groupBy(F.col(score).alias("threshold")).agg(
+    """Positives and negatives per distinct score, checkpointed: the curve and area read it several times."""
+    checkpoint_dir(df.sparkSession)
+    counts = df.groupBy(F.col(score).alias("threshold")).agg(
         F.count_if(F.col(truth) == 1).cast("long").alias("pos"),
         F.count_if(F.col(truth) == 0).cast("long").alias("neg"),
     )
+    return counts.checkpoint()
 
 
 ROC_SCHEMA = "point int, threshold double, fpr double, tpr double"
