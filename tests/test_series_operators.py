@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import col_list, one, series_frame
@@ -202,3 +203,47 @@ def test_head_and_tail_rows_per_key(spark):
     assert tails == [("A", 3), ("A", 4), ("B", 0), ("B", 1)]
     flagged = df.withColumn("anomaly", (F.col("power_kw") > 4).cast("int"))
     assert filter_flagged(flagged).count() == 3 and filter_flagged(flagged, 0).count() == 4
+
+
+def _long_series(spark):
+    from tests.helpers import multi_series
+
+    vals_a = [((i * 37) % 11) * 0.3 + 0.5 + (i % 24) * 0.05 for i in range(700)]
+    vals_b = [((i * 13) % 7) * 0.2 + 0.2 for i in range(130)]
+    return multi_series(spark, {"A": vals_a, "B": vals_b, "C": [1.0] * 30})
+
+
+def test_blocked_trend_equals_per_key_windows(spark):
+    from wattlens.operators.blocked import blocked_sliding_trend
+
+    s = _long_series(spark)
+    want = sorted((r["meter_id"], r["idx"], r["d"], r["r"]) for r in sliding_trend(s, w=24).collect())
+    got = sorted((r["meter_id"], r["idx"], r["d"], r["r"]) for r in blocked_sliding_trend(s, ["meter_id"], w=24, block_rows=50).collect())
+    assert [g[:2] for g in got] == [x[:2] for x in want]
+    for g, x in zip(got, want):
+        assert g[2] == pytest.approx(x[2], rel=1e-12) and g[3] == pytest.approx(x[3], rel=1e-12)
+    single = blocked_sliding_trend(s.where(F.col("meter_id") == "A"), [], w=24, block_rows=64).count()
+    assert single == 700 - 48
+
+
+def test_blocked_trailing_mean_equals_per_key_windows(spark):
+    from wattlens.operators.blocked import blocked_trailing_mean
+
+    s = _long_series(spark)
+    for current in (True, False):
+        want = s.withColumn("m", trailing_mean(F.col("power_kw"), ["meter_id"], ["ts"], 168, include_current=current))
+        got = blocked_trailing_mean(s, ["meter_id"], 168, include_current=current, name="m", block_rows=200)
+        a = sorted((r["meter_id"], r["idx"], r["m"]) for r in want.collect())
+        b = sorted((r["meter_id"], r["idx"], r["m"]) for r in got.collect())
+        assert [x[:2] for x in a] == [x[:2] for x in b]
+        for x, y in zip(a, b):
+            assert (x[2] is None and y[2] is None) or x[2] == pytest.approx(y[2], rel=1e-12)
+
+
+def test_chunked_row_index_equals_row_number(spark):
+    from wattlens.operators.blocked import chunked_row_index
+
+    s = _long_series(spark).drop("idx")
+    got = chunked_row_index(s, ["meter_id"], "ts", F.to_date("ts"))
+    want = s.withColumn("idx", F.row_number().over(Window.partitionBy("meter_id").orderBy("ts")) - 1)
+    assert sorted(got.select("meter_id", "ts", "idx").collect()) == sorted(want.select("meter_id", "ts", "idx").collect())
