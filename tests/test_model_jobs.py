@@ -170,3 +170,16 @@ def test_approximate_quantiles_within_rank_bounds(spark, small_dir):
     ranks = np.flatnonzero(scores == t["threshold"])
     assert len(ranks) and np.min(np.abs(ranks - pos)) <= 0.001 * len(scores) + 1
     assert t["flagged"] == int((scores < t["threshold"]).sum()) and t["segments"] == len(scores)
+
+
+def test_flagged_segment_explanations_by_pandas(spark, small_dir, segment_scores):
+    _, seg = segment_scores
+    got = anomalies.flagged_segment_explanations(spark, small_dir).toPandas()
+    z = anomalies.standardize_features(spark, small_dir).toPandas()
+    flagged = seg[seg["anomaly"] == 1][["meter_id", "segment_id"]]
+    assert len(got) == 3 * len(flagged)
+    for (m, s_id), g in got.groupby(["meter_id", "segment_id"]):
+        row = z[(z["meter_id"] == m) & (z["segment_id"] == s_id)].iloc[0]
+        order = sorted(SLIDING_FEATURES, key=lambda c: (-abs(row[c]), SLIDING_FEATURES.index(c)))[:3]
+        assert list(g.sort_values("rank")["feature"]) == order
+        assert g.sort_values("rank")["z"].to_numpy() == pytest.approx([row[c] for c in order], abs=1e-9)

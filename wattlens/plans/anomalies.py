@@ -291,6 +291,35 @@ def evaluate_anomaly_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def flagged_segment_explanations(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """Per flagged segment, the ``top`` serving features furthest from the fleet (by |standardised value|).
+
+    Tells a reviewer why a segment was isolated: for example a very low mean
+    (a flat day) or a large drop index (a collapse). Features are unpivoted into
+    13 rows per flagged segment and ranked inside the segment, ties to the
+    earlier feature in model order.
+    """
+    features, model, scored = fitted_detector(spark, data_dir, "sliding")
+    flagged = scored.where(F.col("anomaly") == 1).select("meter_id", "segment_id", "anomaly_score")
+    z = model.standardize(features).withColumnsRenamed({c: f"z_{c}" for c in SLIDING_FEATURES})
+    rows = features.join(z, ["meter_id", "segment_id"]).join(flagged, ["meter_id", "segment_id"])
+    entries = F.array(
+        *[
+            F.struct(F.lit(i).alias("order"), F.lit(c).alias("feature"), F.col(c).alias("value"), F.col(f"z_{c}").alias("z"))
+            for i, c in enumerate(SLIDING_FEATURES)
+        ]
+    )
+    long = rows.select("meter_id", "segment_id", "anomaly_score", F.explode(entries).alias("e")).select(
+        "meter_id", "segment_id", "anomaly_score", "e.*"
+    )
+    rank = F.row_number().over(Window.partitionBy("meter_id", "segment_id").orderBy(F.abs(F.col("z")).desc(), "order"))
+    return (
+        long.withColumn("rank", rank.cast("int"))
+        .where(F.col("rank") <= top)
+        .select("meter_id", "segment_id", "anomaly_score", "rank", "feature", "value", "z")
+    )
+
+
 def meter_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered findings per meter: peak, high mean, many anomalies, variability, then the model's variance share."""
     _, model, _ = fitted_detector(spark, data_dir, "sliding")
