@@ -29,8 +29,12 @@ def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
 
 
 def merge_interval_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the hourly feed into a current-readings table (resends vanish, later corrections win)."""
-    target = _out(spark, "current_readings", out_dir)
+    """Upsert the hourly feed into a current-readings table (resends vanish, later corrections win).
+
+    The table lives in ``out_dir/current_readings``; its progress note records
+    the last merged arrival time, so a rerun reads only newer rows.
+    """
+    target = f"{_out(spark, 'current_readings', out_dir)}/current_readings"
     merge.merge_new_readings(spark, read_table(spark, data_dir, "interval_readings"), target)
     return merge.read_current(spark, target)
 
