@@ -116,3 +116,7 @@ def test_daily_refresh_resumes_and_reports_rows(spark, small_dir, monkeypatch):
     from wattlens.plans import distribution
 
     assert dict((j, r) for _, j, r in first)["meter_stats"] == distribution.meter_stats(spark, small_dir).count()
+    for _, job, rows in first:
+        assert spark.read.parquet(os.path.join(out, job, "main")).count() == rows
+    assert spark.read.parquet(os.path.join(out, "merge_interval_corrections", "current_readings")).count() == first[1][2]
+    assert spark.read.json(os.path.join(out, "analyze_rooms", "room_reports")).count() > 0
