@@ -3,6 +3,8 @@
 import ast
 import pathlib
 
+import pytest
+
 from wattlens.plans import distribution, trends
 
 PACKAGE = pathlib.Path(__file__).resolve().parents[1] / "wattlens"
@@ -37,3 +39,36 @@ def test_python_only_in_the_forest_and_the_density_sum():
             if isinstance(node, ast.Attribute) and node.attr in {"pandas_udf", "udf", "applyInPandas", "mapInPandas"}:
                 users.add(path.name)
     assert users == {"iforest.py", "stats.py"}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "sliding_trend_indices",
+        "process_interval_series",
+        "backtest_rolling_forecast",
+        "meter_stats",
+        "boxplot_stats",
+        "segment_features_sliding",
+        "fill_minute_gaps",
+        "validate_raw_minutes",
+        "ingest_text_dumps",
+    ],
+)
+def test_no_single_partition_exchange_over_readings(spark, small_dir, job):
+    from wattlens.plans import distribution as d
+    from wattlens.plans import dumps, forecasts, minutes, profiles, segments
+
+    jobs = {
+        "sliding_trend_indices": trends.sliding_trend_indices,
+        "process_interval_series": profiles.process_interval_series,
+        "backtest_rolling_forecast": forecasts.backtest_rolling_forecast,
+        "meter_stats": d.meter_stats,
+        "boxplot_stats": d.boxplot_stats,
+        "segment_features_sliding": segments.segment_features_sliding,
+        "fill_minute_gaps": minutes.fill_minute_gaps,
+        "validate_raw_minutes": minutes.validate_raw_minutes,
+        "ingest_text_dumps": dumps.ingest_text_dumps,
+    }
+    plan = _plan(jobs[job](spark, small_dir))
+    assert "SinglePartition" not in plan
