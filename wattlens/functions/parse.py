@@ -50,10 +50,14 @@ def normalize_meter_id(meter_id: Column) -> Column:
 def parse_reading_time(date_text: Column, time_text: Column, fmt: str = READING_TIME_FORMAT) -> Column:
     """Join a day-first date and a time and parse them; invalid or missing gives NULL.
 
-    The result has no time zone (``timestamp_ntz``).
+    The result has no time zone (``timestamp_ntz``) and does not depend on the
+    session time zone: a lenient parse only decides validity, and valid text is
+    then read directly as a zone-less time (so a wall-clock time inside a
+    daylight-saving gap stays as written).
     """
     joined = F.concat(date_text, F.lit(" "), time_text)
-    return F.try_to_timestamp(joined, F.lit(fmt)).cast("timestamp_ntz")
+    valid = F.try_to_timestamp(joined, F.lit(fmt)).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(joined, F.lit(fmt)))
 
 
 def hour_start(ts: Column) -> Column:
