@@ -139,3 +139,29 @@ def test_minute_validation_reasons(spark):
         (4, "EM1", "bad_time"), (5, "EM1", "missing_power"), (6, "EM1", "bad_power"),
         (7, "EM1", "out_of_range"), (8, "EM1", "missing_power"),
     ]
+
+
+def test_writers_round_trip_and_keep_replaced_tables(spark):
+    from wattlens.sources.sinks import append_note, latest_note, write_csv, write_json_report, write_table
+
+    folder = tempfile.mkdtemp(prefix="wattlens-test-")
+    df = spark.createDataFrame(
+        [(1, "a", [1.5, 2.0], datetime(2024, 1, 1, 5)), (2, "b", [], datetime(2024, 1, 2, 6))],
+        "request_id long, name string, powers array<double>, ts timestamp_ntz",
+    )
+    nested = df.select("request_id", F.struct("name", "powers").alias("room"), "ts")
+    write_json_report(nested, os.path.join(folder, "report"))
+    back = spark.read.schema(nested.schema).json(os.path.join(folder, "report"))
+    assert sorted(back.collect()) == sorted(nested.collect())
+    flat = df.select("request_id", "name", "ts")
+    write_csv(flat, os.path.join(folder, "export"))
+    csv = spark.read.schema("request_id long, name string, ts timestamp_ntz").option("header", "true").csv(os.path.join(folder, "export"))
+    assert sorted(csv.collect()) == sorted(flat.collect())
+    target = os.path.join(folder, "table")
+    write_table(flat, target)
+    write_table(flat.where(F.col("request_id") == 1), target)
+    assert spark.read.parquet(target).count() == 1
+    assert [n for n in os.listdir(folder) if n.startswith("table.__retired-")]
+    append_note(spark, os.path.join(folder, "notes"), '{"n": 1}')
+    append_note(spark, os.path.join(folder, "notes"), '{"n": 2}')
+    assert latest_note(spark, os.path.join(folder, "notes")) == '{"n": 2}'
