@@ -111,10 +111,10 @@ def fit_detector(
     scaled = scaler.transform(features, keys)
     comps = fit_pca(scaled, list(names), k=k)
     projected = scaled.select(*keys, *comps.projection()).checkpoint()
-    forest = fit_isolation_forest(projected, [f"pc{j + 1}" for j in range(k)], keys, trees, sample, seed)
+    segments = comps.rows
+    forest = fit_isolation_forest(projected, [f"pc{j + 1}" for j in range(k)], keys, trees, sample, seed, rows=segments)
     raw = isolation_score(spark, projected, forest).checkpoint()
-    threshold = exact_quantile(raw, "raw_score", contamination)
-    segments = raw.count()
+    threshold = exact_quantile(raw, "raw_score", contamination, total=segments)
     model = SegmentDetector(scaler, comps, forest, float(threshold), segments, contamination)
     rel = F.col("raw_score") - F.lit(model.threshold)
     scored = raw.withColumn("anomaly_score", rel).withColumn("anomaly", F.when(rel < 0, 1).otherwise(0))

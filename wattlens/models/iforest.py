@@ -146,10 +146,14 @@ def fit_isolation_forest(
     sample: int = 256,
     seed: int = 42,
     margin: float = 4.0,
+    rows: int | None = None,
 ) -> Forest:
-    """Grow ``trees`` isolation trees, each on ``min(sample, N)`` rows drawn without replacement."""
+    """Grow ``trees`` isolation trees, each on ``min(sample, N)`` rows drawn without replacement.
+
+    ``rows`` is N when the caller already knows it (saves a counting pass).
+    """
     features = list(features)
-    n = df.count()
+    n = df.count() if rows is None else rows
     if n == 0:
         raise ValueError("cannot fit an isolation forest on no rows")
     psi = min(sample, n)
@@ -162,14 +166,16 @@ def fit_isolation_forest(
             "_u", _unit_hash(seed, F.col("tree"), keys)
         ).withColumn("_k", key_text)
 
-    pool = candidates(cutoff)
-    if cutoff < 1.0:
-        short = pool.groupBy("tree").count().where(F.col("count") >= psi).count()
-        if short < trees:
-            pool = candidates(1.0)
-    rank = F.row_number().over(Window.partitionBy("tree").orderBy("_u", "_k"))
-    drawn = pool.withColumn("_r", rank).where(F.col("_r") <= psi).select("tree", "_u", "_k", *features)
-    nodes = drawn.groupBy("tree").applyInPandas(_grow(features, seed), NODE_SCHEMA).toPandas()
+    def grow(pool: DataFrame) -> pd.DataFrame:
+        rank = F.row_number().over(Window.partitionBy("tree").orderBy("_u", "_k"))
+        drawn = pool.withColumn("_r", rank).where(F.col("_r") <= psi).select("tree", "_u", "_k", *features)
+        return drawn.groupBy("tree").applyInPandas(_grow(features, seed), NODE_SCHEMA).toPandas()
+
+    nodes = grow(candidates(cutoff))
+    roots = nodes[nodes["node"] == 0]
+    if cutoff < 1.0 and (len(roots) < trees or (roots["size"] < psi).any()):
+        # A tree found fewer than psi candidates below the cut-off: draw again from all rows.
+        nodes = grow(candidates(1.0))
     return Forest(tuple(features), psi, nodes)
 
 

@@ -21,6 +21,7 @@ class Components:
     features: tuple[str, ...]
     vectors: tuple[tuple[float, ...], ...]  # k rows, one unit vector per component
     eigenvalues: tuple[float, ...]  # all eigenvalues, descending
+    rows: int = 0  # rows the components were fitted on
 
     @property
     def k(self) -> int:
@@ -42,17 +43,25 @@ class Components:
         return [ev / total if total else 0.0 for ev in self.eigenvalues[: self.k]]
 
     def to_dict(self) -> dict:
-        return {"features": list(self.features), "vectors": [list(v) for v in self.vectors], "eigenvalues": list(self.eigenvalues)}
+        return {
+            "features": list(self.features),
+            "vectors": [list(v) for v in self.vectors],
+            "eigenvalues": list(self.eigenvalues),
+            "rows": self.rows,
+        }
 
     @classmethod
     def from_dict(cls, d: dict) -> "Components":
-        return cls(tuple(d["features"]), tuple(tuple(v) for v in d["vectors"]), tuple(d["eigenvalues"]))
+        return cls(tuple(d["features"]), tuple(tuple(v) for v in d["vectors"]), tuple(d["eigenvalues"]), int(d.get("rows", 0)))
 
 
-def covariance_matrix(df: DataFrame, features: Sequence[str]) -> np.ndarray:
-    """Population covariance of ``features`` from one aggregate (``p(p+1)/2`` pair terms)."""
+def covariance_matrix(df: DataFrame, features: Sequence[str], with_count: bool = False):
+    """Population covariance of ``features`` from one aggregate (``p(p+1)/2`` pair terms).
+
+    With ``with_count`` the row count, taken by the same aggregate, is returned too.
+    """
     p = len(features)
-    exprs = []
+    exprs = [F.count(F.lit(1)).alias("_rows")]
     for i in range(p):
         for j in range(i, p):
             exprs.append(F.covar_pop(features[i], features[j]).alias(f"c_{i}_{j}"))
@@ -61,15 +70,14 @@ def covariance_matrix(df: DataFrame, features: Sequence[str]) -> np.ndarray:
     for i in range(p):
         for j in range(i, p):
             cov[i, j] = cov[j, i] = float(row[f"c_{i}_{j}"] or 0.0)
-    return cov
+    return (cov, int(row["_rows"])) if with_count else cov
 
 
 def fit_pca(df: DataFrame, features: Sequence[str], k: int = 5, min_rows: int = 5) -> Components:
     """Top ``k`` principal components of ``features``; at least ``min_rows`` rows are required."""
-    n = df.count()
+    cov, n = covariance_matrix(df, features, with_count=True)
     if n < min_rows:
         raise ValueError(f"PCA with {k} components needs at least {min_rows} rows, got {n}")
-    cov = covariance_matrix(df, features)
     values, vectors = np.linalg.eigh(cov)
     order = np.argsort(values)[::-1]
     values, vectors = values[order], vectors[:, order]
@@ -79,4 +87,4 @@ def fit_pca(df: DataFrame, features: Sequence[str], k: int = 5, min_rows: int =
         if v[np.argmax(np.abs(v))] < 0:
             v = -v
         comps.append(tuple(float(x) for x in v))
-    return Components(tuple(features), tuple(comps), tuple(float(x) for x in values))
+    return Components(tuple(features), tuple(comps), tuple(float(x) for x in values), n)

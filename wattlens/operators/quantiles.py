@@ -67,9 +67,13 @@ def order_statistics(
     return {r: float(values[r - below]) for r in ranks}
 
 
-def exact_quantile(df: DataFrame, col: str, p: float, **kwargs) -> float | None:
-    """Linearly interpolated quantile of ``col`` at position ``p*(N-1)``; NULL values ignored."""
-    total = df.where(F.col(col).isNotNull()).count()
+def exact_quantile(df: DataFrame, col: str, p: float, total: int | None = None, **kwargs) -> float | None:
+    """Linearly interpolated quantile of ``col`` at position ``p*(N-1)``; NULL values ignored.
+
+    ``total`` is the number of non-NULL values when the caller already knows it.
+    """
+    if total is None:
+        total = df.where(F.col(col).isNotNull()).count()
     if total == 0:
         return None
     pos = p * (total - 1)
