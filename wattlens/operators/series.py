@@ -161,3 +161,8 @@ def sort_by_time(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, ts: str = "t
     """Rows ordered by key and time: a per-partition sort before a write, or a global sort."""
     cols = [*keys, ts]
     return df.sortWithinPartitions(*cols) if within_partitions else df.orderBy(*cols)
+
+
+def assign_time_axis(df: DataFrame, position: str, start: str = "2023-01-01 00:00:00", unit: str = "HOUR", name: str = "ts") -> DataFrame:
+    """Give untimed rows the time ``start + position * 1 unit`` (``unit`` HOUR or MINUTE), zone-free."""
+    return df.withColumn(name, F.timestamp_add(unit, F.col(position), F.lit(start).cast("timestamp_ntz")))

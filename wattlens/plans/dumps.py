@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlens.operators.columns import power_columns, power_readings
+from wattlens.operators.series import assign_time_axis
 from wattlens.sources.sinks import write_table
 from wattlens.sources.tables import read_table
 
@@ -20,17 +21,14 @@ def detect_power_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return power_columns(read_table(spark, data_dir, "text_dumps"))
 
 
-def hourly_axis(line_no: str = "line_no", start: str = AXIS_START):
-    """``start + (line_no - 1)`` hours, assigned before any line is dropped."""
-    return F.timestamp_add("HOUR", F.col(line_no) - 1, F.lit(start).cast("timestamp_ntz"))
-
-
 def ingest_text_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Power readings of every export line whose chosen column holds a number, on an hourly axis.
 
     With ``out_dir`` each file's chosen column, or its rejection, is recorded.
     """
-    lines = read_table(spark, data_dir, "text_dumps").withColumn("ts", hourly_axis())
+    # Positions count from 0 and the axis is assigned before any line is dropped.
+    numbered = read_table(spark, data_dir, "text_dumps").withColumn("_idx", F.col("line_no") - 1)
+    lines = assign_time_axis(numbered, "_idx", AXIS_START, "HOUR").drop("_idx")
     choice = power_columns(lines)
     if out_dir:
         write_table(choice.withColumn("accepted", F.col("column").isNotNull()), os.path.join(out_dir, "column_choice"))
