@@ -247,3 +247,26 @@ def test_chunked_row_index_equals_row_number(spark):
     got = chunked_row_index(s, ["meter_id"], "ts", F.to_date("ts"))
     want = s.withColumn("idx", F.row_number().over(Window.partitionBy("meter_id").orderBy("ts")) - 1)
     assert sorted(got.select("meter_id", "ts", "idx").collect()) == sorted(want.select("meter_id", "ts", "idx").collect())
+
+
+def test_small_helpers(spark):
+    from wattlens.operators.resample import resample_daily, weekday_pivot, weekday_pivot_by_year
+    from wattlens.operators.series import assign_time_axis, drop_incomplete, sort_by_time
+
+    df = spark.createDataFrame([(1, 1.0), (2, float("nan")), (3, None), (None, 4.0)], "a int, b double")
+    assert sorted(r["a"] for r in drop_incomplete(df).collect()) == [1]
+    assert drop_incomplete(df, ["a"]).count() == 3
+    axis = assign_time_axis(spark.createDataFrame([(0,), (25,)], "i long"), "i")
+    assert [r["ts"] for r in axis.orderBy("i").collect()] == [datetime(2023, 1, 1, 0), datetime(2023, 1, 2, 1)]
+    s = series_frame(spark, [3, 1, 2])
+    assert [r["idx"] for r in sort_by_time(s.repartition(1).orderBy(F.col("idx").desc())).collect()] == [0, 1, 2]
+    # Two ISO years share week 1 only when merged.
+    hours = spark.createDataFrame(
+        [("M1", datetime(y, m, d, 12), 1.0 + i) for i, (y, m, d) in enumerate([(2024, 1, 1), (2024, 1, 2), (2024, 1, 3), (2024, 1, 4), (2024, 1, 5), (2024, 1, 6), (2024, 1, 7), (2025, 1, 1)])],
+        "meter_id string, hour_start timestamp_ntz, power_kw double",
+    )
+    daily = resample_daily(hours, "power_kw")
+    merged = weekday_pivot(daily).collect()
+    assert [(r["week"], r["avg_day_2"]) for r in merged] == [(1, (3.0 + 8.0) / 2)]
+    by_year = {(r["year"], r["week"]) for r in weekday_pivot_by_year(daily).collect()}
+    assert by_year == {(2024, 1)}
