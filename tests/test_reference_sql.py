@@ -91,3 +91,8 @@ def test_job_matches_reference_sql_on_dirty_tables(spark, data_root, name):
         pytest.skip("no dirty copy of the tables")
     job, sql = PAIRS[name]
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_blocked_trend_job_matches_reference_sql(spark, small_dir):
+    job = trends.sliding_trend_indices
+    assert_same(job(spark, small_dir, block_rows=100), small_dir, trends.SLIDING_TREND_INDICES_SQL)

@@ -5,14 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattlens.operators.blocked import blocked_sliding_trend
 from wattlens.operators.windows import max_trend, sliding_trend
 from wattlens.plans.common import SERIES_CTE, meter_series
 
 
-def sliding_trend_indices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """D and R per hourly reading, comparing the 24 rows before it with the 24 rows from it."""
-    series = meter_series(spark, data_dir)
-    return sliding_trend(series, w=24, eps=1e-9).select("meter_id", "ts", "power_kw", "d", "r")
+def sliding_trend_indices(spark: SparkSession, data_dir: str, block_rows: int | None = None) -> DataFrame:
+    """D and R per hourly reading, comparing the 24 rows before it with the 24 rows from it.
+
+    With ``block_rows`` the series are numbered chunk by chunk and the windows
+    run per block of positions with halo rows, so a meter of any length is
+    spread over many tasks (same result).
+    """
+    if block_rows:
+        series = meter_series(spark, data_dir, chunked=True)
+        trend = blocked_sliding_trend(series, ["meter_id"], w=24, eps=1e-9, block_rows=block_rows)
+    else:
+        trend = sliding_trend(meter_series(spark, data_dir), w=24, eps=1e-9)
+    return trend.select("meter_id", "ts", "power_kw", "d", "r")
 
 
 def sharpest_drop_hours(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
