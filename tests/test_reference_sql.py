@@ -96,3 +96,8 @@ def test_job_matches_reference_sql_on_dirty_tables(spark, data_root, name):
 def test_blocked_trend_job_matches_reference_sql(spark, small_dir):
     job = trends.sliding_trend_indices
     assert_same(job(spark, small_dir, block_rows=100), small_dir, trends.SLIDING_TREND_INDICES_SQL)
+
+
+def test_blocked_forecast_job_matches_reference_sql(spark, small_dir):
+    job = forecasts.rolling_forecast_next_hour
+    assert_same(job(spark, small_dir, block_rows=200), small_dir, forecasts.ROLLING_FORECAST_NEXT_HOUR_SQL)

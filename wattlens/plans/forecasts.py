@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlens.functions.rules import time_of_day_bucket
+from wattlens.operators.blocked import blocked_trailing_mean
 from wattlens.operators.forecast import error_metrics, residual_columns, stack_windows
 from wattlens.operators.windows import trailing_mean
 from wattlens.plans.common import SERIES_CTE, meter_series
@@ -21,8 +22,18 @@ def _n():
     return F.count(F.lit(1)).over(Window.partitionBy(*KEYS))
 
 
-def rolling_forecast_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-step forecasts: the mean of the previous 24, 48 and 168 rows (current row excluded)."""
+def rolling_forecast_next_hour(spark: SparkSession, data_dir: str, block_rows: int | None = None) -> DataFrame:
+    """One-step forecasts: the mean of the previous 24, 48 and 168 rows (current row excluded).
+
+    With ``block_rows`` each meter is numbered chunk by chunk and the trailing
+    means run per block of positions with halo rows (same result, no task
+    holds a whole meter).
+    """
+    if block_rows:
+        out = meter_series(spark, data_dir, chunked=True)
+        for w in FORECAST_WINDOWS:
+            out = blocked_trailing_mean(out, KEYS, w, include_current=False, name=f"pred_{w}", block_rows=block_rows)
+        return out.select("meter_id", "ts", "power_kw", *[f"pred_{w}" for w in FORECAST_WINDOWS])
     series = meter_series(spark, data_dir)
     preds = [
         trailing_mean(F.col("power_kw"), KEYS, ["ts"], w, include_current=False).alias(f"pred_{w}")
