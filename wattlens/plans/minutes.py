@@ -12,6 +12,7 @@ from wattlens.operators.minutes import MEASURES, latest_minutes, typed_minutes,
 from wattlens.operators.resample import resample_daily, resample_hourly, weekday_pivot
 from wattlens.operators.series import row_index
 from wattlens.operators.windows import sliding_trend
+from wattlens.session import checkpoint_dir
 from wattlens.sources.sinks import write_table
 from wattlens.sources.tables import read_table
 
@@ -37,9 +38,20 @@ def filled_minutes(merged: DataFrame) -> DataFrame:
     return chunked_fill(merged.select("meter_id", "reading_time", *MEASURES), MEASURES, ["meter_id"], "reading_time")
 
 
+def merged_minutes_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged minute table written once to the shared checkpoint folder.
+
+    The gap fill reads it twice (the rows, and the per-hour carry summary);
+    reading a checkpoint avoids parsing and deduplicating the raw text twice
+    and cuts the lineage, so a lost executor does not re-run the merge.
+    """
+    checkpoint_dir(spark)
+    return merged_minutes(spark, data_dir).checkpoint()
+
+
 def fill_minute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged minute readings with every measure's gaps filled."""
-    return filled_minutes(merged_minutes(spark, data_dir))
+    return filled_minutes(merged_minutes_checkpointed(spark, data_dir))
 
 
 def hourly_from_minutes(filled: DataFrame) -> DataFrame:
@@ -57,7 +69,7 @@ def preprocess_raw_minutes(spark: SparkSession, data_dir: str, out_dir: str | No
     the per-hour drop and rise indices (24-row windows) and the meter, hour and
     active-power series.
     """
-    hourly = hourly_from_minutes(filled_minutes(merged_minutes(spark, data_dir)))
+    hourly = hourly_from_minutes(filled_minutes(merged_minutes_checkpointed(spark, data_dir)))
     if not out_dir:
         return hourly
     write_table(hourly, os.path.join(out_dir, "hourly"))
