@@ -72,3 +72,14 @@ def test_no_single_partition_exchange_over_readings(spark, small_dir, job):
     }
     plan = _plan(jobs[job](spark, small_dir))
     assert "SinglePartition" not in plan
+
+
+def test_command_line_finds_jobs():
+    from wattlens.__main__ import find_job
+
+    assert find_job("meter_stats") is distribution.meter_stats
+    assert find_job("sharpest_drop_hours") is trends.sharpest_drop_hours
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
+    with pytest.raises(SystemExit):
+        find_job("SERIES_CTE")
