@@ -44,3 +44,32 @@ def test_segment_features_and_stats_ignore_partitioning(spark, a):
     assert _rows(summary_stats(s), stats) == _rows(summary_stats(s.repartition(4)), stats)
     z = ["meter_id", "idx", "z", "flag"]
     assert _rows(zscores(s), z) == _rows(zscores(s.repartition(2)), z)
+
+
+NUMBER_TEXT = st.one_of(
+    st.floats(allow_nan=True, allow_infinity=True).map(repr),
+    st.integers(min_value=-(10**6), max_value=10**6).map(str),
+    st.from_regex(r"\A[ ]?[+-]?[0-9]{0,3}(\.[0-9]{0,3})?([eE][+-]?[0-9]{1,3})?[ ]?\Z"),
+    st.sampled_from(["?", "", "NaN", "Infinity", "-Infinity", "err", "1,406", "1e999", "1d", "0x10", " 2.5 ", "."]),
+)
+
+
+def _python_number(text):
+    import math
+    import re
+
+    t = text.strip(" ")
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        return None
+    value = float(t)
+    return value if math.isfinite(value) else None
+
+
+@SETTINGS
+@given(texts=st.lists(NUMBER_TEXT, min_size=1, max_size=40))
+def test_number_parsing_matches_a_direct_reading(spark, texts):
+    from wattlens.functions.parse import parse_number
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(parse_number(F.col("t"))).collect()]
+    assert got == [_python_number(t) for t in texts]
