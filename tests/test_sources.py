@@ -165,3 +165,11 @@ def test_writers_round_trip_and_keep_replaced_tables(spark):
     append_note(spark, os.path.join(folder, "notes"), '{"n": 1}')
     append_note(spark, os.path.join(folder, "notes"), '{"n": 2}')
     assert latest_note(spark, os.path.join(folder, "notes")) == '{"n": 2}'
+
+
+def test_single_column_time_parsing(spark):
+    from wattlens.functions.parse import parse_time_text
+
+    df = spark.createDataFrame([("2024-01-02 03:04:05",), ("2024-02-30 00:00:00",), ("junk",), (None,)], "t string")
+    got = [r[0] for r in df.select(parse_time_text(F.col("t"))).collect()]
+    assert got == [datetime(2024, 1, 2, 3, 4, 5), None, None, None]

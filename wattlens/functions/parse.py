@@ -47,6 +47,12 @@ def normalize_meter_id(meter_id: Column) -> Column:
     return F.upper(F.trim(meter_id))
 
 
+def parse_time_text(text: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """One text column read as a zone-less time in ``fmt``; invalid or missing gives NULL."""
+    valid = F.try_to_timestamp(text, F.lit(fmt)).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(text, F.lit(fmt)))
+
+
 def parse_reading_time(date_text: Column, time_text: Column, fmt: str = READING_TIME_FORMAT) -> Column:
     """Join a day-first date and a time and parse them; invalid or missing gives NULL.
 
@@ -55,9 +61,7 @@ def parse_reading_time(date_text: Column, time_text: Column, fmt: str = READING_
     then read directly as a zone-less time (so a wall-clock time inside a
     daylight-saving gap stays as written).
     """
-    joined = F.concat(date_text, F.lit(" "), time_text)
-    valid = F.try_to_timestamp(joined, F.lit(fmt)).isNotNull()
-    return F.when(valid, F.to_timestamp_ntz(joined, F.lit(fmt)))
+    return parse_time_text(F.concat(date_text, F.lit(" "), time_text), fmt)
 
 
 def hour_start(ts: Column) -> Column:
