@@ -183,3 +183,13 @@ def test_flagged_segment_explanations_by_pandas(spark, small_dir, segment_scores
         order = sorted(SLIDING_FEATURES, key=lambda c: (-abs(row[c]), SLIDING_FEATURES.index(c)))[:3]
         assert list(g.sort_values("rank")["feature"]) == order
         assert g.sort_values("rank")["z"].to_numpy() == pytest.approx([row[c] for c in order], abs=1e-9)
+
+
+def test_meter_anomaly_summary_combines_stats_and_rates(spark, small_dir):
+    got = anomalies.meter_anomaly_summary(spark, small_dir).toPandas().set_index("meter_id").sort_index()
+    stats = distribution.meter_stats(spark, small_dir).toPandas().set_index("meter_id").sort_index()
+    rates = anomalies.anomaly_rate_by_meter(spark, small_dir).toPandas().set_index("meter_id").sort_index()
+    for c in ["n", "mean", "max", "min", "sd", "median", "iqr"]:
+        assert got[c].to_numpy() == pytest.approx(stats[c].to_numpy(), rel=1e-12, nan_ok=True)
+    assert (got["anomalies"] == rates["anomalous"]).all()
+    assert got["anomaly_pct"].to_numpy() == pytest.approx(rates["anomaly_pct"].to_numpy())

@@ -221,6 +221,35 @@ def anomaly_rate_by_meter(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def meter_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter, the summary statistics of hourly power with the serving model's anomaly count and rate.
+
+    One report for a meter's overview page: n, mean, extremes, sample sd,
+    median and interquartile range, plus flagged readings and their share.
+    """
+    series = scored_series(spark, data_dir, "sliding")
+    q = F.percentile(F.col("power_kw"), [0.25, 0.5, 0.75])
+    return (
+        series.groupBy("meter_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("power_kw").alias("mean"),
+            F.max("power_kw").alias("max"),
+            F.min("power_kw").alias("min"),
+            F.stddev_samp("power_kw").alias("sd"),
+            q.alias("_q"),
+            F.sum("anomaly").cast("long").alias("anomalies"),
+        )
+        .select(
+            "meter_id", "n", "mean", "max", "min", "sd",
+            F.col("_q")[1].alias("median"),
+            (F.col("_q")[2] - F.col("_q")[0]).alias("iqr"),
+            "anomalies",
+            (F.col("anomalies") * 100.0 / F.col("n")).alias("anomaly_pct"),
+        )
+    )
+
+
 def recent_anomalies(spark: SparkSession, data_dir: str, last: int = 200) -> DataFrame:
     """Per meter, the latest ``last`` flagged readings with score, position and severity grade."""
     flagged = scored_series(spark, data_dir, "sliding").where(F.col("anomaly") == 1)
