@@ -101,3 +101,8 @@ def test_blocked_trend_job_matches_reference_sql(spark, small_dir):
 def test_blocked_forecast_job_matches_reference_sql(spark, small_dir):
     job = forecasts.rolling_forecast_next_hour
     assert_same(job(spark, small_dir, block_rows=200), small_dir, forecasts.ROLLING_FORECAST_NEXT_HOUR_SQL)
+
+
+def test_blocked_backtest_matches_reference_sql(spark, small_dir):
+    job = forecasts.backtest_rolling_forecast
+    assert_same(job(spark, small_dir, block_rows=200), small_dir, forecasts.BACKTEST_ROLLING_FORECAST_SQL)

@@ -63,13 +63,21 @@ def forecast_residual_tail(spark: SparkSession, data_dir: str, tail: int = 500)
     )
 
 
-def backtest_rolling_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def backtest_rolling_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, block_rows: int | None = None
+) -> DataFrame:
     """RMSE, MAE and MAPE per meter of the 24-, 48- and 168-row trailing means (current row included).
 
-    With ``out_dir`` the per-row predictions and the residual tail are written too.
+    With ``out_dir`` the per-row predictions and the residual tail are written
+    too. With ``block_rows`` the trailing means run per block of positions with
+    halo rows (same result, no task holds a whole meter).
     """
-    series = meter_series(spark, data_dir)
-    preds = _inclusive_predictions(series)
+    if block_rows:
+        preds = meter_series(spark, data_dir, chunked=True)
+        for w in FORECAST_WINDOWS:
+            preds = blocked_trailing_mean(preds, KEYS, w, include_current=True, name=f"pred_{w}", block_rows=block_rows)
+    else:
+        preds = _inclusive_predictions(meter_series(spark, data_dir))
     aggs = [F.count(F.lit(1)).alias("n")]
     for w in FORECAST_WINDOWS:
         aggs.extend(error_metrics(F.col("power_kw"), F.col(f"pred_{w}"), suffix=f"_{w}"))
