@@ -1,73 +1,31 @@
 """Exact fleet-wide quantiles without gathering a column in one place.
 
 ``percentile`` keeps every value of its group in one task, which is fine per
-meter but not for a whole fleet. ``exact_quantile`` instead narrows a value
-band around the wanted rank with ``percentile_approx`` and exact counts, until
-the band is small enough to sort; every step is a distributed aggregate and
-the result equals the linearly interpolated quantile at position ``p*(N-1)``.
+meter but not for a whole fleet. Here the rows are counted per distinct value,
+the counts are summed along the order of values, and only the values at the
+wanted ranks reach the caller. The result equals the linearly interpolated
+quantile at position ``p*(N-1)``, whatever the number of rows or ties.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattlens.operators.running import running_sums
 
-def _band(col: Column, lo: float | None, hi: float | None) -> Column:
-    cond = col.isNotNull()
-    if lo is not None:
-        cond = cond & (col >= lo)
-    if hi is not None:
-        cond = cond & (col <= hi)
-    return cond
 
+def order_statistics(df: DataFrame, col: str, ranks: list[int]) -> dict[int, float]:
+    """Values at 0-based ascending ``ranks`` (ties included) of the non-NULL ``col``."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count("*").alias("n"))
+    summed = running_sums(counts, "value", ["n"], descending=False, prefix="upto_")
+    at = F.filter(F.array(*[F.lit(r).cast("long") for r in ranks]), lambda r: (r < F.col("upto_n")) & (r >= F.col("upto_n") - F.col("n")))
+    return {r: float(row["value"]) for row in summed.select("value", at.alias("at")).where(F.size("at") > 0).collect() for r in row["at"]}
 
-def order_statistics(
-    df: DataFrame,
-    col: str,
-    ranks: list[int],
-    total: int,
-    local_limit: int = 50_000,
-    accuracy: int = 10_000,
-) -> dict[int, float]:
-    """Values at 0-based ascending ``ranks`` (ties included) of the non-NULL ``col``.
 
-    ``df`` should be persisted or checkpointed by the caller: it is scanned a
-    few times (each pass shrinks the band by about ``accuracy / 4``).
-    """
-    c = F.col(col)
-    lo: float | None = None
-    hi: float | None = None
-    below, size = 0, total
-    first, last = min(ranks), max(ranks)
-    margin = 2.0 / accuracy
-    while size > local_limit:
-        band = df.where(_band(c, lo, hi))
-        rel_lo = max(0.0, (first - below) / max(size - 1, 1) - margin)
-        rel_hi = min(1.0, (last - below) / max(size - 1, 1) + margin)
-        approx = band.agg(F.percentile_approx(c, [rel_lo, rel_hi], accuracy).alias("q")).first()["q"]
-        new_lo, new_hi = float(approx[0]), float(approx[1])
-        counts = band.agg(
-            F.count_if(c < new_lo).alias("below"),
-            F.count_if((c >= new_lo) & (c <= new_hi)).alias("inside"),
-        ).first()
-        new_below, new_size = below + int(counts["below"]), int(counts["inside"])
-        covers = new_below <= first and new_below + new_size > last
-        if covers and new_lo == new_hi:
-            return {r: new_lo for r in ranks}
-        if covers and new_size < size:
-            lo, hi, below, size = new_lo, new_hi, new_below, new_size
-        else:
-            margin *= 4
-            if margin > 1:
-                break
-    values = [row[0] for row in df.where(_band(c, lo, hi)).select(c).orderBy(c).collect()]
-    return {r: float(values[r - below]) for r in ranks}
-
-
-def exact_quantile(df: DataFrame, col: str, p: float, total: int | None = None, **kwargs) -> float | None:
+def exact_quantile(df: DataFrame, col: str, p: float, total: int | None = None) -> float | None:
     """Linearly interpolated quantile of ``col`` at position ``p*(N-1)``; NULL values ignored.
 
     ``total`` is the number of non-NULL values when the caller already knows it.
@@ -80,7 +38,7 @@ def exact_quantile(df: DataFrame, col: str, p: float, total: int | None = None,
     k = math.floor(pos)
     frac = pos - k
     ranks = [k] + ([k + 1] if frac > 0 and k + 1 < total else [])
-    stats = order_statistics(df, col, ranks, total, **kwargs)
+    stats = order_statistics(df, col, ranks)
     if len(ranks) == 1:
         return stats[k]
     return stats[k] + frac * (stats[k + 1] - stats[k])

@@ -1,62 +1,43 @@
 """Running sums over one global order without a single-task window.
 
-A window with no partition key runs in one task. Here the ordered rows are cut
-into value ranges (bucket bounds from ``percentile_approx``); each bucket is
-summed on its own, the bucket totals (a table with a proven bound of rows) are
-accumulated, and each row adds its bucket's offset to its running sum inside
-the bucket. The result is exact for any number of rows.
+A window with no partition key runs in one task. Here the rows are dealt into
+ordered ranges of similar size, each range is summed on its own, and every row
+adds the total of the ranges before its own. The ranges are fixed by a
+checkpoint, so both passes see the same ones. Exact for any number of rows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per bucket the running-sum window is sized for.
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 10_000
+from wattlens.session import checkpoint_dir
 
 
 def running_sums(
     df: DataFrame,
-    order: str,
+    order: str | Sequence[str],
     cols: Sequence[str],
     descending: bool = True,
     prefix: str = "cum_",
-    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Adds ``cum_<c>``: the sum of ``c`` over all rows up to and including this one in ``order``.
 
-    ``order`` must be unique and non-NULL (aggregate to distinct values first).
+    Rows that tie in ``order`` take some fixed order among themselves. The
+    number of ranges is ``spark.sql.shuffle.partitions`` or fewer, which also
+    bounds the table of range totals that is broadcast.
     """
-    total_rows = df.count()
-    per_bucket = rows_per_bucket or ROWS_PER_BUCKET
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(total_rows / per_bucket)))
-    o = F.col(order)
-    if buckets == 1:
-        tagged = df.withColumn("_bucket", F.lit(0))
-    else:
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = df.agg(F.percentile_approx(order, probs, 10 * buckets).alias("b")).first()["b"]
-        bounds = sorted(set(float(b) for b in bounds))
-        tagged = df.withColumn(
-            "_bucket",
-            F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < o)).cast("int"),
-        )
-    sign = -1 if descending else 1
-    totals = tagged.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
-    before = Window.orderBy(F.col("_bucket") * sign).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in cols]
-    )
-    inside = Window.partitionBy("_bucket").orderBy(o.desc() if descending else o.asc()).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    local = tagged.select(*df.columns, "_bucket", *[F.sum(c).over(inside).alias(f"_l_{c}") for c in cols])
-    joined = local.join(F.broadcast(offsets), "_bucket")
-    return joined.select(
+    checkpoint_dir(df.sparkSession)
+    names = [order] if isinstance(order, str) else list(order)
+    keys = [F.col(c).desc() if descending else F.col(c).asc() for c in names]
+    ranged = df.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy("_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in cols])
+    inside = Window.partitionBy("_range").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(c).over(inside).alias(f"_l_{c}") for c in cols])
+    return local.join(F.broadcast(offsets), "_range").select(
         *df.columns, *[(F.col(f"_l_{c}") + F.col(f"_o_{c}")).alias(f"{prefix}{c}") for c in cols]
     )
