@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattlens.llm import archive, compression_classifier, decontamination, packing, secret_scan, token_counts, token_files
+from wattlens.llm import archive, compression_classifier, decontamination, jaccard_join, packing, secret_scan, token_counts, token_files, vector_links
 from wattlens.llm.storage import new_folder
 
 
@@ -60,3 +60,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of each document, learnt from the labelled ones."""
     docs = table(spark, data_dir, "documents")
     return compression_classifier.score_quality(docs, compression_classifier.train(docs, table(spark, data_dir, "labels")))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors with equal labels and a cosine of 0.93 or more."""
+    return vector_links.vector_links(table(spark, data_dir, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 of 100 of their four-word shingles."""
+    return jaccard_join.jaccard_groups(table(spark, data_dir, "documents"))
