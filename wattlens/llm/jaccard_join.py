@@ -21,34 +21,20 @@ import hashlib
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlens.llm.links import components, in_blocks, sorted_groups
 from wattlens.llm.storage import map_batches, slices, small, stored
-
-MIX = np.uint64(0xD6E8FEB86659FD93)
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * MIX
-    return x ^ (x >> np.uint64(29))
-
+from wattlens.llm.words import hashed_words, mixed
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted distinct 64-bit hashes of each text's runs of ``width`` words; a shorter text is one run."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-    flat = lists.flatten()
-    owner = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-    real = pc.not_equal(pc.binary_length(flat), 0)
-    words, owner = flat.filter(real).dictionary_encode(), owner[real.to_numpy(zero_copy_only=False)]
-    if not len(owner):
-        return [np.zeros(0, np.uint64)] * len(lists)
-    word = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False)[words.indices.to_numpy()]
-    bounds = np.searchsorted(owner, np.arange(len(lists) + 1))
+    distinct, word, bounds = hashed_words(texts)
+    if not len(word):
+        return [np.zeros(0, np.uint64)] * len(texts)
+    word = distinct[word]
     run = mixed(word)
     for i in range(1, width):
         run[:-i or None] = mixed(run[:-i or None] + word[i:])
@@ -243,3 +229,14 @@ def jaccard_groups(docs: DataFrame, percent: int = 85, width: int = 4, key: str
     members = rows.select("key", "n", "name").join(grouped, "name", "left").withColumn("component", F.coalesce("component", "name"))
     first = members.where("component is not null").groupBy("component").agg(F.min("key").alias("first"))
     return members.join(first, "component", "left").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("first", "key").alias("component_id"))
+
+
+def one_of_each(docs: DataFrame, percent: int = 80, width: int = 5, text: str = "text") -> DataFrame:
+    """``docs`` with one row left of each group of similar texts; columns as they were.
+
+    Rows without words are similar to nothing and stay.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = jaccard_groups(numbered, percent, width, "_row", text)
+    copies = stored(groups.where("_row != component_id").select("_row"), "further-copies")
+    return numbered.join(small(copies), "_row", "left_anti").drop("_row")

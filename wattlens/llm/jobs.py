@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattlens.llm import archive, compression_classifier, decontamination, jaccard_join, packing, secret_scan, token_counts, token_files, vector_links
+from wattlens.llm import archive, compression_classifier, decontamination, jaccard_join, language_model, packing, secret_scan, token_counts, token_files, vector_links
 from wattlens.llm.storage import new_folder
 
 
@@ -70,3 +71,11 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 of 100 of their four-word shingles."""
     return jaccard_join.jaccard_groups(table(spark, data_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document under a model of nine tenths of them."""
+    docs = table(spark, data_dir, "documents")
+    unseen = language_model.unseen("doc_id")
+    model = language_model.train(docs.where(~unseen))
+    return language_model.score_texts(docs, model).withColumns({"held_out": unseen, "train_tokens": F.lit(model.tokens).cast("long")})

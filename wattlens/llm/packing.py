@@ -86,17 +86,19 @@ def pack_documents(
 
     def work(batches):
         for batch in slices(batches, "ids"):
-            out = {name: [] for name in ("key", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")}
+            rows, whole = [], [np.zeros(0, "<u4")]
             for key_, n, wide, data, upto in zip(*(batch[c].to_pylist() for c in ("key", "n", "wide", "ids", "upto"))):
                 ids, begin = np.frombuffer(data, f"<u{wide}").astype("<u4"), upto - n
                 first = begin // length
                 cuts = [0, *range((first + 1) * length - begin, n, length), n]
-                for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    row = (key_, a, b - a, zlib.crc32(ids[a:b].tobytes()), n, first + i, (begin + a) % length, ids[a:b].tolist() if with_ids else None)
-                    for name, value in zip(out, row):
-                        out[name].append(value)
+                rows += [(key_, a, b - a, zlib.crc32(ids[a:b]), n, first + i, (begin + a) % length) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                whole.append(ids)
+            out = dict(zip(("key", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"), zip(*rows)))
+            if with_ids:
+                bounds = np.cumsum([0, *out["length"]])
+                out["ids"] = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(whole).view(np.int32)))
             yield out
 
     kind = docs.schema[key].dataType.simpleString()
-    made = map_batches(placed, work, f"key {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long" + ", ids array<long>" * with_ids)
+    made = map_batches(placed, work, f"key {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long" + ", ids array<int>" * with_ids)
     return made.withColumnRenamed("key", key)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wattlens.llm.pair_merges import PairMerges
 from wattlens.llm.range_coder import Frequencies
-from wattlens.llm.storage import locate, map_batches, put_file, slices
+from wattlens.llm.storage import locate, map_batches, put_file, slices, stored
 from wattlens.llm.subwords import Subwords
 from wattlens.operators.running import running_sums
 
@@ -83,7 +83,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         if held:
             yield flush()
 
-    made = map_batches(ordered, work, BLOCK)
+    made = stored(map_batches(ordered, work, BLOCK), "token-file-blocks")
     index = running_sums(made, ["part", "number", "position"], ["n_ids"], descending=False, prefix="upto_")
     index.select("file", "position", "size", "n_docs", "n_ids", (F.col("upto_n_ids") - F.col("n_ids")).alias("start")).write.parquet(f"{folder}/index")
     return docs.sparkSession.read.parquet(f"{folder}/index")
