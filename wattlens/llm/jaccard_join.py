@@ -22,7 +22,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlens.llm.links import components, in_blocks, sorted_groups
@@ -121,9 +122,11 @@ def possible_pairs(rows: dict[str, np.ndarray], percent: int, every: bool) -> tu
     name, group, n, side = rows["name"], rows["group"], rows["n"], rows["side"]
     if group.min() == group.max():
         return None
+    groups, of = np.unique(group, return_inverse=True)
+    outside = np.flatnonzero(of != np.bincount(of, minlength=len(groups)).argmax())  # each wanted pair has one outside the largest group
     a, b = [], []
-    for i in range(0, len(name), 64):
-        part = slice(i, i + 64)
+    for i in range(0, len(outside), 64):
+        part = outside[i : i + 64]
         apart = np.bitwise_count(cells[part, None] ^ cells[None]).sum(2, dtype=np.int64)
         fits = ((100 + percent) * apart <= (100 - percent) * (n[part, None] + n[None])) & (group[part, None] != group[None])
         if side.min() != side.max():
@@ -160,27 +163,78 @@ def jaccard_groups(docs: DataFrame, percent: int = 85, width: int = 4, key: str
     row without a key takes part and gets the smallest key of its group.
     """
 
-    def read(batches):
-        seen = set()
-        for batch in slices(batches):
-            sets = shingle_sets(batch["text"], width)
-            names = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) if len(s) else None for s in sets]
-            keys, cells = [], []
-            for name, shingles in zip(names, sets):  # a set that this task has met before needs no second index entry
-                keys.append(None if name is None or name in seen else segment_keys(shingles, percent).view(np.int64))
-                cells.append(None if keys[-1] is None else parities(shingles))
-                seen.add(name)
-            yield {"key": batch["key"], "digest": batch["digest"], "n": [len(s) for s in sets], "name": names, "keys": keys, "cells": cells}
-
     named = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("digest"))
-    rows = stored(map_batches(named, read, "key long, digest long, n long, name long, keys array<long>, cells binary"), "shingle-keys")
+    shards = max(8, 4 * docs.rdd.getNumPartitions())
+    nothing = {name: None for name in ("key", "digest", "n", "name", "spot", "cells", "shard", "first", "segments", "owners")}
 
-    order = Window.partitionBy("segment").orderBy("name")
-    index = rows.select("name", F.explode("keys").alias("segment"))
-    beside = index.select("segment", "name", F.lag("name").over(order).alias("before"), F.lead("name").over(order).alias("after"))
-    shared = stored(beside.where("before != name or after != name"), "shared-segments")
+    def read(batches):
+        """A row for each text; the segments of its set go out in bulk, as 32 bits beside the shard and a 16-bit number of the set."""
+        seen, keys, sizes, first = set(), [], [], TaskContext.get().partitionId() << 36
+
+        def bulk():
+            segments, owners = np.concatenate(keys), np.repeat(np.arange(len(keys), dtype=np.uint16), sizes)
+            shard = ((segments >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+            order = np.argsort(shard, kind="stable")
+            bounds = np.searchsorted(shard[order], np.arange(shards + 1))
+            full = np.flatnonzero(np.diff(bounds))
+            low, owners = segments[order].astype(np.uint32), owners[order]
+            cut = [slice(bounds[i], bounds[i + 1]) for i in full]
+            blank = {name: [None] * len(full) for name in nothing}
+            return blank | {"shard": full, "first": [first] * len(full), "segments": [low[c].tobytes() for c in cut], "owners": [owners[c].tobytes() for c in cut]}
 
-    shared = shared.select("segment", "name").distinct()
+        for batch in slices(batches):
+            sets, names, spots, cells = shingle_sets(batch["text"], width), [], [], []
+            for shingles in sets:
+                name = int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True) if len(shingles) else None
+                names.append(name)
+                if name is None or name in seen:  # a set that this task has met before needs no second entry
+                    spots.append(None)
+                    cells.append(None)
+                    continue
+                seen.add(name)
+                if len(keys) == 65536:
+                    yield bulk()
+                    keys, sizes, first = [], [], first + 65536
+                spots.append(first + len(keys))
+                cells.append(parities(shingles))
+                keys.append(segment_keys(shingles, percent))
+                sizes.append(len(keys[-1]))
+            yield {name: [None] * len(sets) for name in nothing} | {"key": batch["key"], "digest": batch["digest"], "n": [len(s) for s in sets], "name": names, "spot": spots, "cells": cells}
+            if sum(sizes) > 4_000_000:
+                yield bulk()
+                keys, sizes, first = [], [], first + 65536
+        if keys:
+            yield bulk()
+
+    def crowded(batches):
+        """Segments that more than one entry has, with these entries; a shard is held at a time."""
+
+        def found(shard, segments, spots):
+            segments, spots = np.concatenate(segments), np.concatenate(spots)
+            order = np.argsort(segments)
+            segments, spots = segments[order], spots[order]
+            same = segments[1:] == segments[:-1]
+            hit = np.append(same, False) | np.append(False, same)
+            return {"segment": (np.int64(shard) << 32) + segments[hit].astype(np.int64), "spot": spots[hit]}
+
+        last, segments, spots = None, [], []
+        for batch in batches:
+            for shard, first, part, owners in zip(*(batch[c].to_pylist() for c in ("shard", "first", "segments", "owners"))):
+                if shard != last and segments:
+                    yield found(last, segments, spots)
+                    segments, spots = [], []
+                last = shard
+                segments.append(np.frombuffer(part, np.uint32))
+                spots.append(first + np.frombuffer(owners, np.uint16).astype(np.int64))
+        if segments:
+            yield found(last, segments, spots)
+
+    kind = "key long, digest long, n long, name long, spot long, cells binary, shard int, first long, segments binary, owners binary"
+    read_rows = stored(map_batches(named, read, kind), "shingle-sets")
+    rows = read_rows.where("shard is null").select("key", "digest", "n", "name", "spot", "cells")
+    bulks = read_rows.where("shard is not null").select("shard", "first", "segments", "owners")
+    met = stored(map_batches(bulks.repartition("shard").sortWithinPartitions("shard"), crowded, "segment long, spot long"), "shared-segments")
+    shared = stored(met.join(rows.select("spot", "name").where("spot is not null"), "spot").select("segment", "name").distinct(), "segment-sets")
     involved = rows.join(shared.select("name").distinct(), "name", "left_semi").groupBy("name", "n")
     involved = stored(involved.agg(F.min("digest").alias("digest"), F.max("cells").alias("cells")), "candidate-sets")
 
@@ -220,6 +274,8 @@ def jaccard_groups(docs: DataFrame, percent: int = 85, width: int = 4, key: str
             at = shared.join(grouped, "name", "left").select("segment", "name", F.coalesce("component", "name").alias("group"))
         at = stored(at, f"segment-groups-{step}")
         parted = at.groupBy("segment").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first != last")
+        if not every:  # near copies meet in many segments, so a part of them joins most groups early
+            parted = parted.where(F.pmod(F.xxhash64("segment"), F.lit(16)) == step)
         unsettled = at.join(parted.select("segment"), "segment", "left_semi").join(involved.drop("digest"), "name")
         pairs = stored(map_batches(in_blocks(unsettled, ["segment"], "name"), meet, "a long, b long").distinct(), f"possible-pairs-{step}")
         found = verified(pairs, f"links-{step}")
@@ -234,9 +290,10 @@ def jaccard_groups(docs: DataFrame, percent: int = 85, width: int = 4, key: str
 def one_of_each(docs: DataFrame, percent: int = 80, width: int = 5, text: str = "text") -> DataFrame:
     """``docs`` with one row left of each group of similar texts; columns as they were.
 
-    Rows without words are similar to nothing and stay.
+    Rows without words are similar to nothing and stay. ``docs`` must be a
+    stored table, since its rows are told apart by their places in it.
     """
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
     groups = jaccard_groups(numbered, percent, width, "_row", text)
     copies = stored(groups.where("_row != component_id").select("_row"), "further-copies")
     return numbered.join(small(copies), "_row", "left_anti").drop("_row")
