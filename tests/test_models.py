@@ -53,11 +53,11 @@ def test_constant_feature_standardises_to_zero(spark):
 
 
 @pytest.mark.parametrize("p", [0.0, 0.01, 0.37, 0.5, 1.0])
-def test_exact_quantile_narrowing_matches_numpy(spark, p):
+def test_exact_quantile_matches_numpy(spark, p):
     rnd = random.Random(5)
     values = [rnd.choice([rnd.gauss(0, 1), 0.25, 0.25, -3.0]) for _ in range(5000)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = exact_quantile(df, "x", p, local_limit=50, accuracy=100)
+    got = exact_quantile(df, "x", p)
     assert got == pytest.approx(float(np.quantile(values, p)), abs=1e-12)
 
 
@@ -68,10 +68,10 @@ def test_contamination_flags_law(spark):
     assert df.where(F.col("s") < t).count() == math.ceil(0.01 * (n - 1)) == 15
 
 
-def test_running_sums_across_buckets(spark):
+def test_running_sums_across_ranges(spark):
     rows = [(float(i), i % 3) for i in range(1000)]
     df = spark.createDataFrame(rows, "t double, v long")
-    out = running_sums(df, "t", ["v"], descending=True, rows_per_bucket=90).orderBy(F.col("t").desc()).collect()
+    out = running_sums(df, "t", ["v"], descending=True).orderBy(F.col("t").desc()).collect()
     want = np.cumsum([r[1] for r in sorted(rows, reverse=True)])
     assert [r["cum_v"] for r in out] == list(want)
 
@@ -127,11 +127,11 @@ def test_planted_days_rank_among_most_isolated(spark):
     assert again == scored.orderBy("segment_id").select("raw_score").collect()
 
 
-def test_global_row_index_across_buckets(spark):
+def test_global_row_index_across_ranges(spark):
     from wattlens.operators.series import global_row_index
 
     df = spark.createDataFrame([(float((i * 7919) % 1000),) for i in range(1000)], "t double")
-    out = global_row_index(df, "t", rows_per_bucket=64).orderBy("t").collect()
+    out = global_row_index(df, "t").orderBy("t").collect()
     assert [r["idx"] for r in out] == list(range(1000))
 
 

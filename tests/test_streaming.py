@@ -3,13 +3,14 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wattlens.operators.minutes import latest_minutes, typed_minutes
 from wattlens.plans import refresh
 from wattlens.sources.tables import read_table
-from wattlens.streaming import alerts, merge, rollup
+from wattlens.streaming import alerts, merge, rollup, upsert
 from wattlens.streaming.sources import table_stream
 
 
@@ -105,14 +106,24 @@ def test_load_decision_stream_restart_adds_no_duplicates(spark, small_dir):
 
 def test_daily_refresh_resumes_and_reports_rows(spark, small_dir, monkeypatch):
     out = tempfile.mkdtemp(prefix="wattlens-test-")
+    steps = refresh.STEPS
+
+    def stopped(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(refresh, "STEPS", [*steps[:8], (steps[8][0], stopped)])
+    with pytest.raises(InterruptedError):
+        refresh.run_refresh(spark, small_dir, out)
+    calls = []
+    counted = [(name, (lambda job: lambda *a: calls.append(1) or job(*a))(job)) for name, job in steps]
+    monkeypatch.setattr(refresh, "STEPS", counted)
     first = refresh.run_refresh(spark, small_dir, out)
+    assert len(calls) == 1  # only the step that was missing
     assert [s for s, _, _ in first] == list(range(1, 10))
     assert first[0][1] == "preprocess_raw_minutes" and first[-1][1] == "analyze_rooms"
-    calls = []
-    steps = [(name, (lambda job: (lambda *a: calls.append(1) or job(*a)))(job)) for name, job in refresh.STEPS]
-    monkeypatch.setattr(refresh, "STEPS", steps)
-    second = refresh.run_refresh(spark, small_dir, out)
-    assert second == first and calls == []
+    monkeypatch.setattr(refresh, "STEPS", counted[6:])
+    assert [job for _, job, _ in refresh.run_refresh(spark, small_dir, out)] == [name for name, _ in steps[6:]]
+    assert len(calls) == 4  # a finished run is followed by a new one
     from wattlens.plans import distribution
 
     assert dict((j, r) for _, j, r in first)["meter_stats"] == distribution.meter_stats(spark, small_dir).count()
@@ -120,3 +131,60 @@ def test_daily_refresh_resumes_and_reports_rows(spark, small_dir, monkeypatch):
         assert spark.read.parquet(os.path.join(out, job, "main")).count() == rows
     assert spark.read.parquet(os.path.join(out, "merge_interval_corrections", "current_readings")).count() == first[1][2]
     assert spark.read.json(os.path.join(out, "analyze_rooms", "room_reports")).count() > 0
+
+
+@pytest.mark.parametrize("stop_at", [0, 1, 2])
+def test_merge_stopped_between_renames_loses_nothing(spark, small_dir, monkeypatch, stop_at):
+    """A merge that stops at any rename is completed by the next one."""
+    feed = read_table(spark, small_dir, "interval_readings")
+    first, second = _batches(feed, 2)
+    once, split = (f"{tempfile.mkdtemp(prefix='wattlens-test-')}/t" for _ in range(2))
+    merge.merge_interval_batch(spark, once, feed)
+    real = upsert._jvm_fs
+
+    class Stopping:
+        left = stop_at
+
+        def __init__(self, fs):
+            self.fs = fs
+
+        def __getattr__(self, name):
+            return getattr(self.fs, name)
+
+        def rename(self, a, b):
+            if Stopping.left == 0:
+                raise InterruptedError
+            Stopping.left -= 1
+            return self.fs.rename(a, b)
+
+    def stopping(spark, path):
+        jvm, fs, p = real(spark, path)
+        return jvm, Stopping(fs), p
+
+    for batch in (first, second):
+        Stopping.left = stop_at
+        monkeypatch.setattr(upsert, "_jvm_fs", stopping)
+        with pytest.raises(InterruptedError):
+            merge.merge_interval_batch(spark, split, batch)
+        monkeypatch.setattr(upsert, "_jvm_fs", real)
+        merge.merge_interval_batch(spark, split, batch)
+    cols = merge.CURRENT_COLUMNS
+    assert _rows(merge.read_current(spark, split), cols) == _rows(merge.read_current(spark, once), cols)
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="wattlens-test-")
+    feed = read_table(spark, small_dir, "interval_readings")
+    feed.repartition(3).write.parquet(f"{folder}/interval_readings.parquet")
+    out = tempfile.mkdtemp(prefix="wattlens-test-")
+    alerts.append_stream(alerts.load_decisions(table_stream(spark, folder, "interval_readings")), out).awaitTermination()
+    assert spark.read.parquet(f"{out}/data").count() == feed.where("power_kw is not null and not isnan(power_kw)").count()
+
+
+def test_only_touched_partitions_are_read(spark, small_dir):
+    target = f"{tempfile.mkdtemp(prefix='wattlens-test-')}/t"
+    merge.merge_interval_batch(spark, target, read_table(spark, small_dir, "interval_readings"))
+    stored = spark.read.parquet(target)
+    batch = stored.limit(1)
+    plan = upsert.touched_rows(stored, batch, ["bucket"])._jdf.queryExecution().executedPlan().toString()
+    assert f"bucket IN ({batch.first().bucket})" in plan or f"= {batch.first().bucket})" in plan.split("PartitionFilters")[1][:200]

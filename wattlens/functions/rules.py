@@ -53,6 +53,10 @@ def load_priority(power: Column, low: float = LOW_KW, high: float = HIGH_KW, cri
     )
 
 
+# Confidence of hugely negative readings stops here.
+LARGEST_INT = float(2**31 - 1)
+
+
 def _trunc_int(value: Column) -> Column:
     """Cut toward zero and make an int (double to int casts truncate)."""
     return value.cast("int")
@@ -62,9 +66,9 @@ def load_confidence(power: Column, low: float = LOW_KW, high: float = HIGH_KW, c
     """Confidence (0-100, above 100 for negative power) of the load band."""
     return (
         F.when(power.isNull(), F.lit(None).cast("int"))
-        .when(power >= critical, F.least(F.lit(100), _trunc_int(power / 6.0 * 100.0)))
+        .when(power >= critical, _trunc_int(F.least(F.lit(100.0), power / 6.0 * 100.0)))
         .when(power >= high, _trunc_int((power - high) / (critical - high) * 100.0))
-        .when(power <= low, _trunc_int((1.0 - power / low) * 100.0))
+        .when(power <= low, _trunc_int(F.least(F.lit(LARGEST_INT), (1.0 - power / low) * 100.0)))
         .otherwise(F.lit(90))
     )
 

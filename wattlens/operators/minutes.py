@@ -37,14 +37,13 @@ def typed_minutes(raw: DataFrame) -> DataFrame:
 def latest_minutes(typed: DataFrame) -> DataFrame:
     """One row per meter and reading time: the latest ``received_at``, then the highest ``reading_id``.
 
-    A hash aggregate with a partial phase before the shuffle, so a batch
-    repeated many times collapses to one row per task before it moves.
+    One aggregate over whole rows with a partial phase before the shuffle, so a
+    batch repeated many times collapses to one row per task before it moves.
     Rows without a valid time are left out.
     """
     valid = typed.where(F.col("reading_time").isNotNull())
-    ranked = valid.withColumn("_rank", arrival_order(F.col("received_at"), F.col("reading_id")))
-    rest = ["reading_id", *MEASURES, "received_at"]
-    return ranked.groupBy("meter_id", "reading_time").agg(*[F.max_by(c, "_rank").alias(c) for c in rest])
+    latest = valid.groupBy("meter_id", "reading_time").agg(F.max(F.struct("received_at", "reading_id", *MEASURES)).alias("_latest"))
+    return latest.select("meter_id", "reading_time", *[F.col(f"_latest.{c}").alias(c) for c in ("reading_id", *MEASURES, "received_at")])
 
 
 def _missing_text(text: Column) -> Column:

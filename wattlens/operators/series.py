@@ -127,7 +127,7 @@ def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
     return out
 
 
-def global_row_index(df: DataFrame, order: str, name: str = "idx", rows_per_bucket: int = 1_000_000) -> DataFrame:
+def global_row_index(df: DataFrame, order: str, name: str = "idx") -> DataFrame:
     """0-based position of every row in one global order (``order`` unique), without a one-task window.
 
     Rows are cut into value ranges, ranked inside their range, and shifted by
@@ -136,7 +136,7 @@ def global_row_index(df: DataFrame, order: str, name: str = "idx", rows_per_buck
     from wattlens.operators.running import running_sums
 
     ones = df.withColumn("_one", F.lit(1).cast("long"))
-    counted = running_sums(ones, order, ["_one"], descending=False, rows_per_bucket=rows_per_bucket)
+    counted = running_sums(ones, order, ["_one"], descending=False)
     return counted.withColumn(name, F.col("cum__one") - 1).drop("_one", "cum__one")
 
 

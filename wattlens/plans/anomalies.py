@@ -2,7 +2,7 @@
 
 Both detectors score 24-row segments of every meter's cleaned hourly series
 with one model fitted over the whole fleet. Within a session a fitted model is
-reused by every report that needs it (keyed by data folder and feature set);
+reused by every report that needs it, until the feed's files change;
 its inputs live in the shared checkpoint folder, so a lost executor costs a
 recomputation of one partition, not a refit.
 """
@@ -27,7 +27,7 @@ from wattlens.operators.segments import (
 )
 from wattlens.plans.segments import SEGMENT_FEATURES_SLIDING_SQL, attach_scores, segmented_series
 from wattlens.session import checkpoint_dir
-from wattlens.sources.sinks import write_table
+from wattlens.sources.sinks import table_version, write_table
 from wattlens.sources.tables import read_table
 
 FEATURE_SETS = {"sliding": SLIDING_FEATURES, "halves": HALVES_FEATURES}
@@ -49,8 +49,9 @@ def segment_features(spark: SparkSession, data_dir: str, kind: str = "sliding")
 
 
 def fitted_detector(spark: SparkSession, data_dir: str, kind: str = "sliding") -> tuple[DataFrame, SegmentDetector, DataFrame]:
-    """(feature table, fitted detector, scored segments) for ``data_dir``, fitted once per session."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind)
+    """(feature table, fitted detector, scored segments) for ``data_dir``, fitted once per session and version of the feed."""
+    version = table_version(spark, f"{data_dir.rstrip('/')}/interval_readings.parquet")
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind, version)
     if key not in _FITTED:
         features = segment_features(spark, data_dir, kind)
         model, scored = fit_detector(spark, features, FEATURE_SETS[kind])

@@ -112,7 +112,9 @@ def downsample_even(spark: SparkSession, data_dir: str, k: int = 5000) -> DataFr
 def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-meter count, mean, extremes and sample sd of the raw feed rows complete in every column."""
     feed = read_table(spark, data_dir, "interval_readings")
-    complete = feed.dropna().where(clean_double(F.col("power_kw")).isNotNull())
+    complete = feed.where(clean_double(F.col("power_kw")).isNotNull())
+    for name in feed.columns:
+        complete = complete.where(F.col(name).isNotNull())
     return complete.groupBy("meter_id").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("power_kw").alias("mean"),

@@ -2,9 +2,10 @@
 
 Every job writes its outputs to its own folder under ``out_dir``, each table
 replaced atomically (readers never see a half-written table). After a step
-succeeds a small note records it; rerunning with the same ``out_dir`` skips
-the recorded steps and redoes only unfinished ones. A failing step raises,
-leaving earlier outputs in place and later steps unrun.
+succeeds a small note records it for this run. Running again with the same
+``out_dir`` continues an unfinished run at its first missing step, and starts a
+new run of all steps otherwise. A failing step raises, leaving earlier outputs
+in place and later steps unrun.
 """
 
 from __future__ import annotations
@@ -46,8 +47,13 @@ STEPS: list[tuple[str, Callable[[SparkSession, str, str], DataFrame]]] = [
 def run_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> list[tuple[int, str, int]]:
     """Run (or resume) the refresh into ``out_dir``; returns (step, job, rows) per step."""
     done = []
+    runs = os.path.join(out_dir, "_steps", "runs")
+    run = read_progress(spark, runs)
+    if run.get("finished", True):
+        run = {"id": uuid.uuid4().hex, "finished": False}
+        write_progress(spark, runs, run)
     for step, (name, job) in enumerate(STEPS, start=1):
-        note_path = os.path.join(out_dir, "_steps", f"{step:02d}_{name}")
+        note_path = os.path.join(out_dir, "_steps", run["id"], f"{step:02d}_{name}")
         note = read_progress(spark, note_path)
         if note.get("job") == name:
             done.append((step, name, int(note["rows"])))
@@ -59,6 +65,7 @@ def run_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> list[tuple[
         rows = spark.read.parquet(main_path).count()
         write_progress(spark, note_path, {"job": name, "rows": rows})
         done.append((step, name, rows))
+    write_progress(spark, runs, run | {"finished": True})
     return done
 
 

@@ -11,7 +11,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from wattlens.models.detector import SegmentDetector
 from wattlens.plans.anomalies import fitted_detector
 from wattlens.plans.common import meter_series
@@ -22,6 +21,9 @@ from wattlens.sources.tables import read_table
 from wattlens.streaming import alerts, merge, rollup, scoring
 from wattlens.streaming.sources import table_stream
 
+# How much of a table one micro-batch reads, whatever the number of its files.
+BATCH_BYTES = 16 << 30
+
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
     checkpoint_dir(spark)
@@ -42,7 +44,7 @@ def merge_interval_corrections(spark: SparkSession, data_dir: str, out_dir: str
 def incremental_hourly_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly mean active power per meter maintained from the stream of raw minute uploads."""
     out = _out(spark, "hourly_rollup", out_dir)
-    source = table_stream(spark, data_dir, "minute_readings", max_files_per_trigger=1)
+    source = table_stream(spark, data_dir, "minute_readings", max_bytes_per_trigger=BATCH_BYTES)
     rollup.start_rollup(spark, source, out).awaitTermination()
     return rollup.read_hourly(spark, out)
 
@@ -50,7 +52,7 @@ def incremental_hourly_rollup(spark: SparkSession, data_dir: str, out_dir: str |
 def stream_load_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load decision of every arriving hourly reading, appended once per arrival."""
     out = _out(spark, "load_decisions", out_dir)
-    stream = table_stream(spark, data_dir, "interval_readings", max_files_per_trigger=1)
+    stream = table_stream(spark, data_dir, "interval_readings", max_bytes_per_trigger=BATCH_BYTES)
     alerts.append_stream(alerts.load_decisions(stream), out).awaitTermination()
     return spark.read.parquet(f"{out}/data")
 
@@ -59,7 +61,7 @@ def stream_probe_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     """Alerts for arriving power probes that are anomalous or critical against the meter's history."""
     out = _out(spark, "probe_alerts", out_dir)
     baseline = meter_baseline(meter_series(spark, data_dir))
-    stream = table_stream(spark, data_dir, "power_probes", max_files_per_trigger=1)
+    stream = table_stream(spark, data_dir, "power_probes", max_bytes_per_trigger=BATCH_BYTES)
     alerts.append_stream(alerts.probe_alerts(stream, baseline), out).awaitTermination()
     return spark.read.parquet(f"{out}/data")
 
@@ -68,13 +70,11 @@ def stream_room_alerts(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Room-level alerts (anomalous, high or critical) from arriving room requests."""
     out = _out(spark, "room_alerts", out_dir)
     baseline = meter_baseline(meter_series(spark, data_dir))
-    stream = table_stream(spark, data_dir, "room_requests", max_files_per_trigger=1)
+    stream = table_stream(spark, data_dir, "room_requests", max_bytes_per_trigger=BATCH_BYTES)
     alerts.append_stream(alerts.room_alerts(stream, baseline), out).awaitTermination()
     return spark.read.parquet(f"{out}/data")
 
 
-
-
 def stream_segment_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Segment scores kept current as hourly readings stream in, using the stored serving detector.
 
@@ -88,7 +88,7 @@ def stream_segment_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
     else:
         _, model, _ = fitted_detector(spark, data_dir, "sliding")
         model.save(spark, model_dir)
-    stream = table_stream(spark, data_dir, "interval_readings", max_files_per_trigger=1)
+    stream = table_stream(spark, data_dir, "interval_readings", max_bytes_per_trigger=BATCH_BYTES)
     scoring.start_scoring(spark, stream, out, model).awaitTermination()
     return scoring.read_scores(spark, out)
 

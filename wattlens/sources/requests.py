@@ -20,13 +20,18 @@ POWER_DECIMALS = 4
 
 
 def body_rooms(body: Column) -> Column:
-    """The ``rooms`` list of a body as an array of element texts; NULL unless it is a list."""
-    return F.from_json(body, "struct<rooms: array<string>>").getField("rooms")
+    """The ``rooms`` list of a body as an array of element texts; NULL unless it is a list.
+
+    A string element keeps its quotes, so JSON inside a string stays a string.
+    """
+    rooms = F.from_json(body, "struct<rooms: array<variant>>").getField("rooms")
+    return F.transform(rooms, lambda room: F.coalesce(F.to_json(room), F.lit("null")))
 
 
 def body_is_valid(body: Column) -> Column:
-    """A JSON object whose ``rooms`` is a list or absent (absent counts as an empty list)."""
-    keys = F.json_object_keys(body)
+    """Just one JSON object whose ``rooms`` is a list or absent (absent counts as an empty list)."""
+    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1
+    keys = F.when(alone, F.json_object_keys(body))
     has_rooms = F.array_contains(keys, "rooms")
     return F.coalesce(keys.isNotNull() & (~has_rooms | body_rooms(body).isNotNull()), F.lit(False))
 

@@ -65,6 +65,20 @@ def path_exists(spark, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark, path: str) -> bool:
+    _, fs, p = _jvm_fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def table_version(spark, path: str) -> tuple[int, int, int]:
+    """Files, bytes and latest change of a stored table; another version when rows were added."""
+    _, fs, p = _jvm_fs(spark, path)
+    if not fs.exists(p):
+        return 0, 0, 0
+    size = fs.getContentSummary(p)
+    return int(size.getFileCount()), int(size.getLength()), max([int(fs.getFileStatus(p).getModificationTime()), *(int(s.getModificationTime()) for s in fs.listStatus(p))])
+
+
 def _write_new_file(spark, path: str, text: str) -> None:
     _, fs, p = _jvm_fs(spark, path)
     out = fs.create(p, False)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wattlens.functions.parse import hour_start
 from wattlens.operators.minutes import typed_minutes
 from wattlens.session import checkpoint_dir
-from wattlens.streaming.upsert import DEFAULT_BUCKETS, meter_bucket, time_period, upsert_latest, write_partitions
+from wattlens.streaming.upsert import DEFAULT_BUCKETS, meter_bucket, time_period, touched_rows, upsert_latest, write_partitions
 
 # Kept power of a minute reading in kW: above LOW_KW, at most HIGH_KW.
 LOW_KW = 0.0
@@ -62,7 +62,7 @@ def apply_minute_batch(spark: SparkSession, out_dir: str, raw_batch: DataFrame,
         return
     upsert_latest(spark, state_path, rows, ["meter_id", "reading_time"], ["received_at", "reading_id"], ["period", "bucket"])
     touched = rows.select("period", "bucket").distinct()
-    state = spark.read.parquet(state_path).join(touched, ["period", "bucket"], "left_semi")
+    state = touched_rows(spark.read.parquet(state_path), touched, ["period", "bucket"])
     write_partitions(hourly_rollup(state), hourly_path, ["period", "bucket"])
 
 

@@ -17,7 +17,7 @@ from wattlens.models.detector import SegmentDetector
 from wattlens.operators.segments import assign_segments, segment_features_sliding
 from wattlens.operators.series import hourly_series
 from wattlens.streaming.merge import merge_interval_batch
-from wattlens.streaming.upsert import DEFAULT_BUCKETS, meter_bucket, write_partitions
+from wattlens.streaming.upsert import DEFAULT_BUCKETS, meter_bucket, touched_rows, write_partitions
 
 
 def score_buckets(spark: SparkSession, current: DataFrame, model: SegmentDetector, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -46,7 +46,7 @@ def apply_reading_batch(spark: SparkSession, out_dir: str, batch: DataFrame, mod
         return
     merge_interval_batch(spark, current_path, batch, buckets)
     touched = batch.select(meter_bucket(F.col("meter_id"), buckets).alias("bucket")).distinct()
-    current = spark.read.parquet(current_path).join(touched, "bucket", "left_semi")
+    current = touched_rows(spark.read.parquet(current_path), touched, ["bucket"])
     write_partitions(score_buckets(spark, current, model, buckets), scores_path, ["bucket"])
 
 

@@ -3,12 +3,12 @@
 The rule (per key keep the row with the greatest ordering tuple) is
 associative and commutative, so merging batches in any split, or merging the
 same batch twice, gives the same table as one merge of everything. A merge
-reads only the target partitions the batch touches (a semi-join on the
-partition columns, which prunes files), writes the merged partitions to a
+reads only the target partitions the batch touches (their values are literals
+in the filter, so other files aren't opened), writes the merged partitions to a
 hidden staging folder inside the target (same file system, so renames work),
-then swaps exactly those
-partition folders into the target; replaced folders are moved aside, never
-deleted.
+then swaps exactly those partition folders into the target; replaced folders
+are moved aside, never deleted. A merge that was stopped while swapping is
+completed before the next one reads the table.
 """
 
 from __future__ import annotations
@@ -77,38 +77,52 @@ def upsert_latest(
     day and meter bucket), so a key never moves between partitions.
     """
     columns = batch.columns
-    if not table_exists(spark, target):
-        write_partitions(latest_by_key(batch, keys, order).select(*columns), target, partitions, dynamic=False)
-        return
-    touched = batch.select(*partitions).distinct()
-    current = spark.read.parquet(target).select(*columns).join(touched, list(partitions), "left_semi")
-    merged = latest_by_key(current.unionByName(batch), keys, order).select(*columns)
-    # The target is read and replaced in one job, so the merged partitions go
-    # through a staging folder first.
-    staging = f"{target.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    write_partitions(merged, staging, partitions, dynamic=False)
-    swap_partitions(spark, staging, target)
-
-
-def write_partitions(df: DataFrame, path: str, partitions: Sequence[str], dynamic: bool = True) -> None:
+    finish_swaps(spark, target)
+    merged = batch
+    if table_exists(spark, target):
+        current = spark.read.schema(batch.schema).parquet(target).select(*columns)
+        merged = touched_rows(current, batch, partitions).unionByName(batch)
+    write_partitions(latest_by_key(merged, keys, order).select(*columns), target, partitions)
+
+
+def touched_rows(stored: DataFrame, batch: DataFrame, partitions: Sequence[str]) -> DataFrame:
+    """The rows of ``stored`` in the partitions that ``batch`` has rows for.
+
+    The values (a few periods and buckets for each batch) become literals, so
+    only the folders of these partitions are read.
+    """
+    touched = batch.select(*partitions).distinct().collect()
+    for name in partitions:
+        stored = stored.where(F.col(name).isin(sorted({row[name] for row in touched})))
+    kept = batch.sparkSession.createDataFrame(touched, batch.select(*partitions).schema)
+    return stored.join(F.broadcast(kept), list(partitions), "left_semi")
+
+
+def write_partitions(df: DataFrame, path: str, partitions: Sequence[str]) -> None:
     """Write ``df`` partitioned by ``partitions``, one writer per partition value.
 
     The rebalance hint groups rows by partition value so each folder gets few
     files, and lets adaptive execution split a partition value that is very
-    large instead of leaving it to one task. With ``dynamic`` the rows go to a
-    staging folder first and then replace exactly the partitions they cover
-    (see ``swap_partitions``); otherwise ``path`` must not exist yet.
+    large instead of leaving it to one task. The rows go to a staging folder
+    first and then replace exactly the partitions they cover (see
+    ``swap_partitions``), also when the table is new.
     """
     spark = df.sparkSession
     writer = df.hint("rebalance", *partitions).write.mode("errorifexists").partitionBy(*partitions)
-    if not dynamic or not table_exists(spark, path):
-        writer.parquet(path)
-        return
     staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     writer.parquet(staging)
     swap_partitions(spark, staging, path)
 
 
+def finish_swaps(spark: SparkSession, target: str) -> int:
+    """Complete swaps that were stopped: move in what completely written staging folders still hold."""
+    jvm, fs, root = _jvm_fs(spark, f"{target.rstrip('/')}/_staging")
+    if not fs.exists(root):
+        return 0
+    written = [str(s.getPath()) for s in fs.listStatus(root) if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+    return sum(swap_partitions(spark, folder, target) for folder in written)
+
+
 def swap_partitions(spark: SparkSession, staging: str, target: str) -> int:
     """Move every partition folder of ``staging`` into ``target``, replacing the same partition.
 
@@ -124,7 +138,8 @@ def swap_partitions(spark: SparkSession, staging: str, target: str) -> int:
     def leaves(folder, rel):
         subdirs = [s for s in fs.listStatus(folder) if s.isDirectory() and "=" in str(s.getPath().getName())]
         if not subdirs:
-            yield folder, rel
+            if any(s.isFile() and not str(s.getPath().getName()).startswith(("_", ".")) for s in fs.listStatus(folder)):
+                yield folder, rel  # an emptied folder was moved in before
             return
         for sub in subdirs:
             name = str(sub.getPath().getName())
