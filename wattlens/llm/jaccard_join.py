@@ -18,7 +18,6 @@ with its nearest, then all pairs that still lie in different groups.
 from __future__ import annotations
 
 import hashlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,13 +50,11 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return out
 
 
-@lru_cache(100_000)
 def differences(size: int, percent: int) -> int:
     """How many shingles two similar sets may have that are in one only, if the smaller has ``size``."""
     return (100 - percent) * (size + 100 * size // percent) // (100 + percent)
 
 
-@lru_cache(100_000)
 def band_of(size: int, percent: int) -> tuple[int, int]:
     """First size and end of the band that holds ``size``. Similar sets are in one band or in neighbouring ones."""
     begin, end = 1, 2
@@ -66,7 +63,6 @@ def band_of(size: int, percent: int) -> tuple[int, int]:
     return begin, end
 
 
-@lru_cache(100_000)
 def layout(begin: int, end: int, percent: int) -> tuple[int, int, int]:
     """Segments, what each counts (2: with neighbourhoods) and how much a set may leave out, for pairs whose smaller set is in the band."""
     needed = differences(end - 1, percent) + 1
