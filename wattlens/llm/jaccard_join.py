@@ -157,14 +157,17 @@ def jaccard_groups(docs: DataFrame, percent: int = 85, width: int = 4, key: str
     Null texts and texts without words have no shingles and link with nothing.
     Keys are whole numbers; rows that repeat a key are rows of their own, and a
     row without a key takes part and gets the smallest key of its group.
+    ``docs`` must give its rows in the same order when a lost part is read
+    again, as stored tables do.
     """
 
     named = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("digest"))
     shards = max(8, 4 * docs.rdd.getNumPartitions())
-    nothing = {name: None for name in ("key", "digest", "n", "name", "spot", "cells", "shard", "first", "segments", "owners")}
+    row = ("key", "digest", "n", "name", "spot", "cells")
+    nothing = (*row, "shard", "first", "segments", "owners")
 
     def read(batches):
-        """A row for each text; the segments of its set go out in bulk, as 32 bits beside the shard and a 16-bit number of the set."""
+        """A row for each text, in any shard; the segments of its set go out in bulk, as 32 bits beside the shard and a 16-bit number of the set."""
         seen, keys, sizes, first = set(), [], [], TaskContext.get().partitionId() << 36
 
         def bulk():
@@ -195,7 +198,7 @@ def jaccard_groups(docs: DataFrame, percent: int = 85, width: int = 4, key: str
                 cells.append(parities(shingles))
                 keys.append(segment_keys(shingles, percent))
                 sizes.append(len(keys[-1]))
-            yield {name: [None] * len(sets) for name in nothing} | {"key": batch["key"], "digest": batch["digest"], "n": [len(s) for s in sets], "name": names, "spot": spots, "cells": cells}
+            yield {name: [None] * len(sets) for name in nothing} | {"key": batch["key"], "digest": batch["digest"], "n": [len(s) for s in sets], "name": names, "spot": spots, "cells": cells, "shard": np.arange(len(sets)) % shards}
             if sum(sizes) > 4_000_000:
                 yield bulk()
                 keys, sizes, first = [], [], first + 65536
@@ -203,7 +206,7 @@ def jaccard_groups(docs: DataFrame, percent: int = 85, width: int = 4, key: str
             yield bulk()
 
     def crowded(batches):
-        """Segments that more than one entry has, with these entries; a shard is held at a time."""
+        """The rows as they came, and segments that more than one entry has, with these entries; a shard is held at a time."""
 
         def found(shard, segments, spots):
             segments, spots = np.concatenate(segments), np.concatenate(spots)
@@ -211,10 +214,14 @@ def jaccard_groups(docs: DataFrame, percent: int = 85, width: int = 4, key: str
             segments, spots = segments[order], spots[order]
             same = segments[1:] == segments[:-1]
             hit = np.append(same, False) | np.append(False, same)
-            return {"segment": (np.int64(shard) << 32) + segments[hit].astype(np.int64), "spot": spots[hit]}
+            blank = {name: pa.nulls(int(hit.sum())) for name in row}
+            return blank | {"segment": (np.int64(shard) << 32) + segments[hit].astype(np.int64), "spot": spots[hit]}
 
         last, segments, spots = None, [], []
         for batch in batches:
+            texts = batch.filter(batch["segments"].is_null())
+            yield {name: texts[name] for name in row} | {"segment": pa.nulls(len(texts))}
+            batch = batch.filter(batch["segments"].is_valid())
             for shard, first, part, owners in zip(*(batch[c].to_pylist() for c in ("shard", "first", "segments", "owners"))):
                 if shard != last and segments:
                     yield found(last, segments, spots)
@@ -226,10 +233,10 @@ def jaccard_groups(docs: DataFrame, percent: int = 85, width: int = 4, key: str
             yield found(last, segments, spots)
 
     kind = "key long, digest long, n long, name long, spot long, cells binary, shard int, first long, segments binary, owners binary"
-    read_rows = stored(map_batches(named, read, kind), "shingle-sets")
-    rows = read_rows.where("shard is null").select("key", "digest", "n", "name", "spot", "cells")
-    bulks = read_rows.where("shard is not null").select("shard", "first", "segments", "owners")
-    met = stored(map_batches(bulks.repartition("shard").sortWithinPartitions("shard"), crowded, "segment long, spot long"), "shared-segments")
+    # The segments are most of the data, so they are only shuffled and never written to a table.
+    dealt = map_batches(named, read, kind).repartition("shard").sortWithinPartitions("shard")
+    indexed = stored(map_batches(dealt, crowded, "key long, digest long, n long, name long, spot long, cells binary, segment long"), "shingle-sets")
+    rows, met = indexed.where("segment is null").select(*row), indexed.where("segment is not null").select("segment", "spot")
     shared = stored(met.join(rows.select("spot", "name").where("spot is not null"), "spot").select("segment", "name").distinct(), "segment-sets")
     involved = rows.join(shared.select("name").distinct(), "name", "left_semi").groupBy("name", "n")
     involved = stored(involved.agg(F.min("digest").alias("digest"), F.max("cells").alias("cells")), "candidate-sets")
