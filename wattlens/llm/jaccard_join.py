@@ -272,15 +272,16 @@ def jaccard_groups(docs: DataFrame, percent: int = 85, width: int = 4, key: str
                 if found is not None:
                     yield {"a": found[0], "b": found[1]}
 
-        at = shared.withColumn("group", F.col("name"))
-        if grouped is not None:
-            at = shared.join(grouped, "name", "left").select("segment", "name", F.coalesce("component", "name").alias("group"))
-        at = stored(at, f"segment-groups-{step}")
+        # near copies meet in many segments, so a part of the segments joins most groups early
+        at = shared if every else shared.where(F.pmod(F.xxhash64("segment"), F.lit(16)) == step)
+        if grouped is None:
+            at = at.withColumn("group", F.col("name"))
+        else:
+            at = at.join(small(grouped), "name", "left").select("segment", "name", F.coalesce("component", "name").alias("group"))
         parted = at.groupBy("segment").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first != last")
-        if not every:  # near copies meet in many segments, so a part of them joins most groups early
-            parted = parted.where(F.pmod(F.xxhash64("segment"), F.lit(16)) == step)
-        unsettled = at.join(parted.select("segment"), "segment", "left_semi").join(involved.drop("digest"), "name")
-        pairs = stored(map_batches(in_blocks(unsettled, ["segment"], "name"), meet, "a long, b long").distinct(), f"possible-pairs-{step}")
+        unsettled = stored(at.join(parted.select("segment"), "segment", "left_semi"), f"unsettled-{step}")
+        candidates = unsettled.join(involved.drop("digest"), "name")
+        pairs = stored(map_batches(in_blocks(candidates, ["segment"], "name"), meet, "a long, b long").distinct(), f"possible-pairs-{step}")
         found = verified(pairs, f"links-{step}")
         links = found if links is None else links.unionByName(found)
         grouped = stored(components(links), "jaccard-components").withColumnRenamed("node", "name")
