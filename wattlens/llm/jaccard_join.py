@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlens.llm.links import components, in_blocks, sorted_groups
-from wattlens.llm.storage import map_batches, slices, small, stored
+from wattlens.llm.storage import free_shuffles, map_batches, slices, small, stored
 from wattlens.llm.words import hashed_words, mixed
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -236,8 +236,10 @@ def jaccard_groups(docs: DataFrame, percent: int = 85, width: int = 4, key: str
     # The segments are most of the data, so they are only shuffled and never written to a table.
     dealt = map_batches(named, read, kind).repartition("shard").sortWithinPartitions("shard")
     indexed = stored(map_batches(dealt, crowded, "key long, digest long, n long, name long, spot long, cells binary, segment long"), "shingle-sets")
+    free_shuffles(docs.sparkSession)
     rows, met = indexed.where("segment is null").select(*row), indexed.where("segment is not null").select("segment", "spot")
     shared = stored(met.join(rows.select("spot", "name").where("spot is not null"), "spot").select("segment", "name").distinct(), "segment-sets")
+    free_shuffles(docs.sparkSession)
     involved = rows.join(shared.select("name").distinct(), "name", "left_semi").groupBy("name", "n")
     involved = stored(involved.agg(F.min("digest").alias("digest"), F.max("cells").alias("cells")), "candidate-sets")
 
@@ -247,6 +249,7 @@ def jaccard_groups(docs: DataFrame, percent: int = 85, width: int = 4, key: str
 
     texts = named.select("digest", "text").join(small(involved.select("digest", "name")), "digest")
     sets = stored(map_batches(texts.select("name", "text"), again, "name long, shingles binary").groupBy("name").agg(F.any_value("shingles").alias("shingles")), "candidate-shingles")
+    free_shuffles(docs.sparkSession)
 
     def verify(batches):
         for batch in batches:

@@ -30,6 +30,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let go of the shuffle files of finished steps: Spark deletes them only after the driver has collected its garbage."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def locate(address: str) -> tuple[fs.FileSystem, str]:
     """File system and path of an address such as ``file:/data``, ``hdfs://...`` or ``s3://...``."""
     if re.match(r"(file:)?/", address):
