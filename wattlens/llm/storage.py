@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import uuid
@@ -31,7 +32,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def free_shuffles(spark: SparkSession) -> None:
-    """Let go of the shuffle files of finished steps: Spark deletes them only after the driver has collected its garbage."""
+    """Let go of the shuffle files of finished steps: Spark deletes them only after the driver has collected its garbage, in Python first."""
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
 
 
