@@ -1,11 +1,11 @@
 """Training sequences of fixed length that keep a mixture of sources throughout.
 
-Each source is a queue of documents. In every round a queue earns tokens in
-proportion to its target share and sends the documents that its credit has
-reached; what it lacks or exceeds is carried into the next round. The rounds
-follow one another without a gap and are cut into sequences, so only the last
-sequence has padding. The credit of a queue after any round is known in
-closed form, so rounds need no loop and a long queue is spread over all tasks.
+Each source is a queue of tokens. In every round a queue sends its target
+share of one sequence, so a document that is longer than this share goes on in
+the next rounds and never fills sequences alone. The rounds follow one another
+without a gap and are cut into sequences, so only the last sequence has
+padding. The round of any token is known in closed form from its place in the
+queue, so rounds need no loop and a long queue is spread over all tasks.
 """
 
 from __future__ import annotations
@@ -43,21 +43,37 @@ def encoded(docs: DataFrame, vocabulary: str, end_id: int, key: str, text: str,
     return stored(map_batches(named, work, f"row long, key {kind}, source string, n long, wide int, ids binary"), "packing-tokens")
 
 
-def served(tokens: DataFrame, window: int, shares: dict[str, float] | None) -> DataFrame:
-    """``row``, ``n`` and ``upto``: the tokens of all documents up to this one, in the order in which the queues send them."""
+def served(tokens: DataFrame, window: int, shares: dict[str, float] | None, least: int) -> DataFrame:
+    """``row`` and its ``pieces`` (``start``, ``n``, ``upto``): the tokens of all pieces up to this one, in the order in which the queues send them."""
     queued = running_sums(tokens.select("row", "source", "n"), ["source", "row"], ["n"], descending=False, prefix="queue_")
     totals = tokens.groupBy("source").agg(F.sum("n").alias("tokens"))
     before = running_sums(totals, "source", ["tokens"], descending=False, prefix="upto_")
-    whole = tokens.agg(F.sum("n")).first()[0] or 1
-    share = F.col("tokens") / F.lit(float(whole))
+    share = F.col("tokens")
     if shares is not None:
         given = tokens.sparkSession.createDataFrame([(str(k), float(v)) for k, v in shares.items() if v > 0] or [("", 1.0)], "source string, share double")
         before = before.join(F.broadcast(given), "source", "left")
         share = F.coalesce("share", F.lit(min(shares.values(), default=1.0) or 1e-6))
-    queues = before.select("source", (F.col("upto_tokens") - F.col("tokens")).alias("first"), (share * window).alias("quantum"))
-    credit = (F.col("queue_n") - F.col("n") - F.col("first")) / F.col("quantum")
-    rounds = queued.join(queues, "source").select("row", "n", "source", F.floor(credit).alias("round"))
-    return running_sums(rounds, ["round", "source", "row"], ["n"], descending=False, prefix="upto_").select("row", F.col("upto_n").alias("upto"))
+    whole = before.agg(F.sum(share)).first()[0] or 1
+    queues = before.select("source", "tokens", (F.col("upto_tokens") - F.col("tokens")).alias("first"), (share / F.lit(float(whole)) * window).alias("quantum"))
+    # A rare source sends even runs of up to ``least`` tokens every few rounds; its name sets when, so rare sources don't come all at once.
+    rare = F.col("quantum") < least
+    queues = queues.withColumn("run", F.when(rare, F.col("tokens") / F.ceil(F.col("tokens") / least)).otherwise(F.col("quantum")))
+    queues = queues.withColumn("shift", F.when(rare, F.crc32(F.col("source").cast("binary")) / 2.0**32).otherwise(0.0))
+
+    begin = F.col("queue_n") - F.col("n") - F.col("first")
+    placed = queued.join(queues, "source").withColumn("begin", begin)
+    placed = placed.withColumns({"low": F.floor(F.col("begin") / F.col("run")), "high": F.floor((F.col("begin") + F.col("n") - 1) / F.col("run"))})
+    cut = placed.withColumn("at", F.explode(F.sequence("low", "high")))
+
+    def start(at):
+        """Tokens of the document before the run ``at``."""
+        inside = F.least(F.greatest(F.ceil(at * F.col("run")) - F.col("begin"), F.lit(0)), F.col("n"))
+        return F.when(at <= F.col("low"), 0).when(at > F.col("high"), F.col("n")).otherwise(inside)
+
+    turn = F.when(rare, F.floor((F.col("at") + F.col("shift")) * F.col("run") / F.col("quantum"))).otherwise(F.col("at"))
+    pieces = cut.select("row", "source", turn.alias("round"), start(F.col("at")).alias("start"), (start(F.col("at") + 1) - start(F.col("at"))).alias("n")).where("n > 0")
+    sent = running_sums(pieces, ["round", "source", "row", "start"], ["n"], descending=False, prefix="upto_")
+    return sent.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "n", F.col("upto_n").alias("upto")))).alias("pieces"))
 
 
 def pack_documents(
@@ -70,6 +86,7 @@ def pack_documents(
     text: str = "text",
     source: str = "source",
     with_ids: bool = True,
+    least: int = 32,
 ) -> DataFrame:
     """One row for each piece of a document in a sequence.
 
@@ -77,21 +94,30 @@ def pack_documents(
     ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset``
     (place in the sequence) and the piece's ``ids``. ``shares`` gives each
     source's target share of every window; without it the sources keep their
-    shares of the corpus and all queues end in the same round. When a queue
+    shares of the corpus and all queues end in the same round. A source whose
+    share of a window is under ``least`` tokens comes in every few windows
+    with up to ``least`` tokens, not in each with a word or two. When a queue
     runs out, the others fill its place. Null texts and null sources are
     empty strings; repeated rows are packed one by one.
     """
     tokens = encoded(docs, vocabulary, end_id, key, text, source)
-    placed = tokens.drop("source").join(served(tokens, length, shares), "row").drop("row")
+    placed = tokens.drop("source").join(served(tokens, length, shares, least), "row").drop("row")
 
     def work(batches):
         for batch in slices(batches, "ids"):
             rows, whole = [], [np.zeros(0, "<u4")]
-            for key_, n, wide, data, upto in zip(*(batch[c].to_pylist() for c in ("key", "n", "wide", "ids", "upto"))):
-                ids, begin = np.frombuffer(data, f"<u{wide}").astype("<u4"), upto - n
-                first = begin // length
-                cuts = [0, *range((first + 1) * length - begin, n, length), n]
-                rows += [(key_, a, b - a, zlib.crc32(ids[a:b]), n, first + i, (begin + a) % length) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+            for key_, n, wide, data, pieces in zip(*(batch[c].to_pylist() for c in ("key", "n", "wide", "ids", "pieces"))):
+                ids, joined = np.frombuffer(data, f"<u{wide}").astype("<u4"), []
+                for piece in pieces:
+                    begin = piece["upto"] - piece["n"]
+                    if joined and joined[-1][2] == begin:  # the queue was served twice in a row
+                        joined[-1][1:] = piece["start"] + piece["n"], piece["upto"]
+                    else:
+                        joined.append([piece["start"], piece["start"] + piece["n"], piece["upto"]])
+                for start, end, upto in joined:
+                    begin = upto - (end - start)
+                    cuts = [start, *range(start + length - begin % length, end, length), end]
+                    rows += [(key_, a, b - a, zlib.crc32(ids[a:b]), n, begin // length + i, (begin + a - start) % length) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
                 whole.append(ids)
             out = dict(zip(("key", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"), zip(*rows)))
             if with_ids:
