@@ -25,7 +25,9 @@ KINDS = ("assign", "access", "hex", "novel")
 # Words that make a string after them worth weighing, and how far behind it they may stand.
 SENSITIVE = re.compile(r"passw|secret|token|key|auth|credential|private|bearer|signature", re.ASCII | re.IGNORECASE)
 REACH = 80
-STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+# A string may follow '=', as in NAME=value; at its end, '=' is padding.
+STRING = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}")
+WHOLE = re.compile(r"[A-Za-z0-9+/_-]+(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 CONTEXT = 2048  # characters before and after a string that the compressor sees first
 NOVEL_BITS = 5.0  # a character of random base-64 text carries 6, of names and prose 1 to 4
 
@@ -77,10 +79,7 @@ def novel_spans(text: str, taken: list[tuple[int, int, int]], bits) -> list[tupl
         for m in STRING.finditer(text, max(word.end(), seen), word.end() + REACH + 16):
             if m.start() > word.end() + REACH:
                 break
-            end = m.end()
-            while end < len(text) and (text[end].isascii() and text[end].isalnum() or text[end] in "+/_=-"):
-                end += 1
-            seen = end
+            seen = end = WHOLE.match(text, m.start()).end()
             if not any(a < end and m.start() < b for a, _, b in taken) and bits(text, m.start(), end) >= NOVEL_BITS:
                 found.append((m.start(), 3, end))
     return found
