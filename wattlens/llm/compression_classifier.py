@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlens.llm.storage import map_batches, slices
+from wattlens.llm.storage import map_batches, slices, stored
 
 BLOCK = 4096  # bytes; short enough that the dictionary still matters at the end of a block
 
@@ -60,16 +60,9 @@ def views(text: str | None) -> tuple[bytes, bytes]:
     return data, data.translate(SHAPE)
 
 
-def fit(texts: list[str], good: list[bool], dictionary_bytes: int = 100_000) -> CompressionClassifier:
-    """Half of the texts fill the dictionaries, the other half fit the curve. With one class only, the scores are its share."""
-    filled = [[b"\n".join(part) for part in pair] for pair in zip(*(excerpts([t for t, g in zip(texts[::2], good[::2]) if g == k], dictionary_bytes) for k in (True, False)))]
-    model = CompressionClassifier([tuple(x[:dictionary_bytes].ljust(8) for x in pair) for pair in filled], [0.0] * 5)
-    y = np.array(good[1::2], float)
-    if len(set(y)) < 2:
-        even = (sum(good) + 1) / (len(good) + 2)
-        model.weights[-1] = math.log(even / (1 - even))
-        return model
-    x = np.array(list(map(model.measure(), texts[1::2])))
+def fit_curve(measures: list[list[float]], good: list[bool]) -> list[float]:
+    """Weights of the logistic curve, the constant last."""
+    x, y = np.array(measures), np.array(good, float)
     middle, scale = x.mean(0), np.where(x.std(0) > 0, x.std(0), 1)
     design, weights = np.column_stack([(x - middle) / scale, np.ones(len(x))]), np.zeros(x.shape[1] + 1)
     for _ in range(50):  # Newton's steps; the small penalty keeps perfectly parted classes finite
@@ -77,15 +70,30 @@ def fit(texts: list[str], good: list[bool], dictionary_bytes: int = 100_000) ->
         step = np.linalg.solve((design.T * (p * (1 - p))) @ design + 0.1 * np.eye(len(weights)), design.T @ (y - p) - 0.1 * weights)
         weights += np.clip(step, -2, 2)
     slopes = weights[:-1] / scale
-    model.weights = [*slopes.tolist(), float(weights[-1] - slopes @ middle)]
-    return model
+    return [*slopes.tolist(), float(weights[-1] - slopes @ middle)]
 
 
-def excerpts(texts: list[str], size: int) -> tuple[list[bytes], list[bytes]]:
-    """From the middle of each text an equal share of ``size`` bytes, as words and as layout."""
-    share = max(200, size // max(1, len(texts)))
-    cut = [tuple(v[max(0, (len(v) - share) // 2) :][:share] for v in views(t)) for t in texts]
-    return [c[0] for c in cut], [c[1] for c in cut]
+def middles(texts: DataFrame, share: dict[str, int]) -> dict[str, bytes]:
+    """From the middle of each text whose ``name`` is in ``share`` so many bytes."""
+
+    def work(batches):
+        for batch in slices(batches):
+            rows = [(n, (t or "").encode("utf-8", "replace")) for n, t in zip(batch["name"].to_pylist(), batch["text"].to_pylist()) if n in share]
+            yield {"name": [n for n, _ in rows], "middle": [v[max(0, (len(v) - share[n]) // 2) :][: share[n]] for n, v in rows]}
+
+    return {r["name"]: bytes(r["middle"]) for r in map_batches(texts.select("name", "text"), work, "name string, middle binary").collect()}
+
+
+def measured(texts: DataFrame, names: set[str], model: CompressionClassifier) -> dict[str, list[float]]:
+    """What ``model`` measures on each whole text whose ``name`` is in ``names``."""
+
+    def work(batches):
+        measure = model.measure()
+        for batch in slices(batches):
+            rows = [(n, measure(t)) for n, t in zip(batch["name"].to_pylist(), batch["text"].to_pylist()) if n in names]
+            yield {"name": [n for n, _ in rows], "measures": [m for _, m in rows]}
+
+    return {r["name"]: r["measures"] for r in map_batches(texts.select("name", "text"), work, "name string, measures array<double>").collect()}
 
 
 def held_out(key: str, folds: int = 5) -> Column:
@@ -93,18 +101,33 @@ def held_out(key: str, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == 0, F.lit(True))
 
 
-def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", most: int = 1500, folds: int = 5) -> CompressionClassifier:
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", most: int = 1500, folds: int = 5, dictionary_bytes: int = 100_000) -> CompressionClassifier:
     """Learn from at most ``most`` labelled texts of each class, chosen by a hash of the key.
 
-    Null labels, rows held out and labels without a document are left aside.
+    Half of the texts fill the dictionaries with their middles, the other half
+    are measured whole and fit the curve. With one class only, the scores are
+    its share. Null labels, rows held out and labels without a document are
+    left aside.
     """
     known = labels.where(~held_out(key, folds) & F.col(label).isin(0, 1)).groupBy(F.col(key).alias("_key")).agg(F.max(label).alias("_good"))
     order = F.xxhash64("_key")
     picked = [known.where(F.col("_good") == k).orderBy(order, "_key").limit(most) for k in (0, 1)]
     chosen = F.broadcast(picked[0].unionByName(picked[1]))  # at most twice ``most`` rows
-    rows = docs.join(chosen, docs[key] == chosen["_key"]).groupBy("_key", "_good").agg(F.min(F.substring(text, 1, 20_000)).alias("_text"))
-    sample = sorted(rows.collect(), key=lambda r: str(r["_key"])[::-1])  # classes, sources and ages mixed, the same in every run
-    return fit([r["_text"] or "" for r in sample], [r["_good"] == 1 for r in sample])
+    rows = docs.join(chosen, docs[key] == chosen["_key"]).groupBy("_key", "_good").agg(F.min(text).alias("text"))
+    texts = stored(rows.select(F.col("_key").cast("string").alias("name"), (F.col("_good") == 1).alias("good"), "text"), "labelled-texts")
+    sample = sorted(texts.select("name", "good").collect(), key=lambda r: r["name"][::-1])  # classes, sources and ages mixed, the same in every run
+    filling, fitting = sample[::2], sample[1::2]
+    count = {k: sum(r["good"] == k for r in filling) for k in (True, False)}
+    middle = middles(texts, {r["name"]: max(200, dictionary_bytes // count[r["good"]]) for r in filling})
+    words = [b"\n".join(middle[r["name"]] for r in filling if r["good"] == k)[:dictionary_bytes].ljust(8) for k in (True, False)]
+    model = CompressionClassifier([tuple(words), tuple(w.translate(SHAPE) for w in words)], [0.0] * 5)
+    if len({r["good"] for r in fitting}) < 2:
+        even = (sum(r["good"] for r in sample) + 1) / (len(sample) + 2)
+        model.weights[-1] = math.log(even / (1 - even))
+        return model
+    measures = measured(texts, {r["name"] for r in fitting}, model)
+    model.weights = fit_curve([measures[r["name"]] for r in fitting], [r["good"] for r in fitting])
+    return model
 
 
 def score_quality(docs: DataFrame, model: CompressionClassifier, accept: float = 0.3, folds: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
