@@ -48,6 +48,14 @@ def test_items_inside_long_documents(spark):
     assert decontamination.contained_items(docs.where("false"), items).count() == 0
 
 
+def test_short_items_inside_long_documents(spark):
+    items = spark.createDataFrame([(1, "Quartz zebra"), (2, "one quick zebra jumps"), (3, "xylophone")], "item_id long, text string")
+    rows = [(1, f"{prose(1)} quartz  ZEBRA {prose(2)}"), (2, f"{prose(1)} quartz {prose(2)} zebra"), (3, f"{prose(3)} one quick zebra jumps xylophone"), (4, "quartz")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc, r.item, r.containment) for r in decontamination.contained_items(docs, items).collect())
+    assert got == [(1, 1, 1.0), (3, 2, 1.0), (3, 3, 1.0)]
+
+
 def test_pipeline_steps_take_effect(spark, small_dir):
     item = corpus_pipeline.table(spark, small_dir, "benchmark").first().text
     docs = corpus_pipeline.table(spark, small_dir, "documents")

@@ -11,6 +11,8 @@ exact shingles. All steps are column expressions and joins.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,30 +39,37 @@ def _shingles(width: int) -> Column:
     return F.when(F.size("words") > 0, F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice("words", i, width), " ")))).otherwise(F.array().cast("array<string>"))
 
 
+def _contained(texts: DataFrame, tests: DataFrame, percent: int, width: int) -> DataFrame:
+    """``doc``, ``item`` and ``containment`` for items of at least ``width`` words."""
+    hashes = shingle_hashes(tests, "item_text", width).distinct()
+    spread = hashes.groupBy("item_text").agg(F.sort_array(F.collect_set("shingle")).alias("all"))
+    lacking = F.floor(F.size("all") * (100 - percent) / 100).cast("int")
+    signatures = stored(spread.select(F.explode(F.slice("all", 1, lacking + 1)).alias("shingle"), "item_text").distinct(), "test-signatures")
+    found = shingle_hashes(texts, "digest", width).join(small(signatures), "shingle").select("digest", "item_text").distinct()
+    found = stored(found, "test-candidates")
+    pairs = texts.join(small(found), "digest").join(small(tests.select("item", "item_text", "shingles")), "item_text")
+    shared = F.size(F.array_intersect(_shingles(width), "shingles"))
+    exact = pairs.select("doc", "item", F.size("shingles").alias("size"), shared.alias("shared")).where(F.col("shared") * 100 >= F.col("size") * percent)
+    return exact.select("doc", "item", (F.col("shared") / F.col("size")).alias("containment"))
+
+
 def contained_items(docs: DataFrame, items: DataFrame, percent: int = 80, width: int = 5, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """Rows ``doc``, ``item``, ``containment`` for documents that hold at least ``percent`` of an item's distinct shingles.
 
     Case and white space don't count. An item of fewer than ``width`` words is
-    one shingle and is found only in a text of just these words. Null and
+    one shingle, looked up among the documents' runs of its own length. Null and
     empty texts hold nothing and are found nowhere. Rows that repeat a text
     are all reported; a repeated row of ``docs`` or ``items`` gives one result
     row, and documents or items without a key are reported with a null.
     """
     tests = items.select(F.col(item).alias("item"), F.xxhash64(item_text).alias("item_text"), words(item_text)).where(F.size("words") > 0)
     tests = stored(tests.select("item", "item_text", "words", _shingles(width).alias("shingles")), "test-items")
-    hashes = shingle_hashes(tests, "item_text", width).distinct()
-    spread = hashes.groupBy("item_text").agg(F.sort_array(F.collect_set("shingle")).alias("all"))
-    lacking = F.floor(F.size("all") * (100 - percent) / 100).cast("int")
-    signatures = stored(spread.select(F.explode(F.slice("all", 1, lacking + 1)).alias("shingle"), "item_text").distinct(), "test-signatures")
-
     # Equal texts have equal results, so texts are named by their digest and keys may repeat or be null.
     texts = docs.select(F.col(key).alias("doc"), F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("digest"), words(text))
-    found = shingle_hashes(texts, "digest", width).join(small(signatures), "shingle").select("digest", "item_text").distinct()
-    found = stored(found, "test-candidates")
-    pairs = texts.join(small(found), "digest").join(small(tests.select("item", "item_text", "shingles")), "item_text")
-    shared = F.size(F.array_intersect(_shingles(width), "shingles"))
-    exact = pairs.select("doc", "item", F.size("shingles").alias("size"), shared.alias("shared")).where(F.col("shared") * 100 >= F.col("size") * percent)
-    return exact.groupBy("doc", "item").agg(F.max(F.col("shared") / F.col("size")).alias("containment"))
+    run = F.least(F.size("words"), F.lit(width))
+    runs = [r.run for r in tests.select(run.alias("run")).distinct().collect()] or [width]  # at most ``width`` numbers
+    found = reduce(DataFrame.unionByName, [_contained(texts, tests.where(run == n), percent, n) for n in sorted(runs)])
+    return found.groupBy("doc", "item").agg(F.max("containment").alias("containment"))
 
 
 def without_items(docs: DataFrame, items: DataFrame, text: str = "text", **options) -> DataFrame:
