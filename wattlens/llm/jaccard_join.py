@@ -21,6 +21,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -199,7 +200,7 @@ def jaccard_groups(docs: DataFrame, percent: int = 85, width: int = 4, key: str
                 keys.append(segment_keys(shingles, percent))
                 sizes.append(len(keys[-1]))
             yield {name: [None] * len(sets) for name in nothing} | {"key": batch["key"], "digest": batch["digest"], "n": [len(s) for s in sets], "name": names, "spot": spots, "cells": cells, "shard": np.arange(len(sets)) % shards}
-            if sum(sizes) > 4_000_000:
+            if sum(sizes) > 1_000_000:
                 yield bulk()
                 keys, sizes, first = [], [], first + 65536
         if keys:
@@ -208,29 +209,31 @@ def jaccard_groups(docs: DataFrame, percent: int = 85, width: int = 4, key: str
     def crowded(batches):
         """The rows as they came, and segments that more than one entry has, with these entries; a shard is held at a time."""
 
-        def found(shard, segments, spots):
-            segments, spots = np.concatenate(segments), np.concatenate(spots)
+        def found(shard, parts):
+            segments = np.concatenate([np.frombuffer(low, np.uint32) for _, low, _ in parts])
+            spots = np.concatenate([first + np.frombuffer(owners, np.uint16).astype(np.int64) for first, _, owners in parts])
             order = np.argsort(segments)
-            segments, spots = segments[order], spots[order]
+            segments = segments[order]
             same = segments[1:] == segments[:-1]
-            hit = np.append(same, False) | np.append(False, same)
-            blank = {name: pa.nulls(int(hit.sum())) for name in row}
-            return blank | {"segment": (np.int64(shard) << 32) + segments[hit].astype(np.int64), "spot": spots[hit]}
+            hit = np.flatnonzero(np.append(same, False) | np.append(False, same))
+            for some in np.split(hit, range(200_000, len(hit), 200_000)):
+                blank = {name: pa.nulls(len(some)) for name in row}
+                yield blank | {"segment": (np.int64(shard) << 32) + segments[some].astype(np.int64), "spot": spots[order[some]]}
 
-        last, segments, spots = None, [], []
+        last, parts = None, []
         for batch in batches:
-            texts = batch.filter(batch["segments"].is_null())
+            bulk = batch["segments"].is_valid()
+            texts = batch.select(row).filter(pc.invert(bulk))
             yield {name: texts[name] for name in row} | {"segment": pa.nulls(len(texts))}
-            batch = batch.filter(batch["segments"].is_valid())
-            for shard, first, part, owners in zip(*(batch[c].to_pylist() for c in ("shard", "first", "segments", "owners"))):
-                if shard != last and segments:
-                    yield found(last, segments, spots)
-                    segments, spots = [], []
+            for i in np.flatnonzero(bulk).tolist():
+                shard = batch["shard"][i].as_py()
+                if shard != last and parts:
+                    yield from found(last, parts)
+                    parts = []
                 last = shard
-                segments.append(np.frombuffer(part, np.uint32))
-                spots.append(first + np.frombuffer(owners, np.uint16).astype(np.int64))
-        if segments:
-            yield found(last, segments, spots)
+                parts.append((batch["first"][i].as_py(), batch["segments"][i].as_buffer(), batch["owners"][i].as_buffer()))
+        if parts:
+            yield from found(last, parts)
 
     kind = "key long, digest long, n long, name long, spot long, cells binary, shard int, first long, segments binary, owners binary"
     # The segments are most of the data, so they are only shuffled and never written to a table.
