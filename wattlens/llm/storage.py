@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import os
 import re
 import uuid
@@ -18,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from wattlens.session import checkpoint_dir
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """The address of a folder that no other run uses, below ``spark.checkpoint.dir``."""
@@ -25,16 +26,18 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet and read again: later steps neither compute it anew nor lose it with an executor."""
-    folder = new_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
-def free_shuffles(spark: SparkSession) -> None:
-    """Let go of the shuffle files of finished steps: Spark deletes them only after the driver has collected its garbage, in Python first."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    """``df`` written as Parquet and read again: later steps neither compute it anew nor lose it with an executor.
+
+    Spark removes the write's shuffle files as soon as the table is complete.
+    """
+    spark, folder = df.sparkSession, new_folder(df.sparkSession, name)
+    before = spark.conf.get(REMOVE_SHUFFLES, "false")
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def locate(address: str) -> tuple[fs.FileSystem, str]:
