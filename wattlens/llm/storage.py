@@ -34,7 +34,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     before = spark.conf.get(REMOVE_SHUFFLES, "false")
     spark.conf.set(REMOVE_SHUFFLES, "true")
     try:
-        df.write.parquet(folder)
+        df.write.option("compression", "zstd").parquet(folder)
     finally:
         spark.conf.set(REMOVE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(folder)
