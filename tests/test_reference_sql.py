@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same
-from wattlens.plans import anomalies, distribution, dumps, evaluation, forecasts, minutes, profiles, quality, rules, segments, streams, trends
+from wattlens.plans import anomalies, distribution, dumps, energy, evaluation, forecasts, minutes, profiles, quality, rules, segments, streams, trends
 
 PAIRS = {
     "sliding_trend_indices": (trends.sliding_trend_indices, trends.SLIDING_TREND_INDICES_SQL),
@@ -56,6 +56,12 @@ PAIRS = {
     "stream_probe_alerts": (streams.stream_probe_alerts, streams.STREAM_PROBE_ALERTS_SQL),
     "stream_room_alerts": (streams.stream_room_alerts, streams.STREAM_ROOM_ALERTS_SQL),
     "meter_gap_report": (quality.meter_gap_report, quality.METER_GAP_REPORT_SQL),
+    "high_load_episodes": (rules.high_load_episodes, rules.HIGH_LOAD_EPISODES_SQL),
+    "complete_hourly_series": (energy.complete_hourly_series, energy.COMPLETE_HOURLY_SERIES_SQL),
+    "monthly_energy_report": (energy.monthly_energy_report, energy.MONTHLY_ENERGY_REPORT_SQL),
+    "plan_load_shift": (energy.plan_load_shift, energy.PLAN_LOAD_SHIFT_SQL),
+    "submeter_energy_breakdown": (energy.submeter_energy_breakdown, energy.SUBMETER_ENERGY_BREAKDOWN_SQL),
+    "forecast_next_day": (forecasts.forecast_next_day, forecasts.FORECAST_NEXT_DAY_SQL),
     "forecast_error_by_bucket": (forecasts.forecast_error_by_bucket, forecasts.FORECAST_ERROR_BY_BUCKET_SQL),
 }
 
@@ -75,6 +81,12 @@ DIRTY_INPUT_JOBS = [
     "detect_power_column",
     "zscore_day_auc",
     "merge_interval_corrections",
+    "high_load_episodes",
+    "complete_hourly_series",
+    "monthly_energy_report",
+    "plan_load_shift",
+    "submeter_energy_breakdown",
+    "forecast_next_day",
 ]
 
 

@@ -73,6 +73,11 @@ def load_confidence(power: Column, low: float = LOW_KW, high: float = HIGH_KW, c
     )
 
 
+def load_action(label: Column) -> Column:
+    """What to do about a load band: shed load when critical, reduce it when high."""
+    return F.when(label == "CRITICAL", "shed load now").when(label == "HIGH", "reduce load").when(label.isNotNull(), "none")
+
+
 def load_decision(power: Column) -> Column:
     """The full load decision as a struct of label, priority and confidence."""
     return F.struct(

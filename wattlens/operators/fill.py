@@ -62,3 +62,13 @@ def chunked_fill(
             for c in df.columns
         ]
     )
+
+
+def previous_instant(df: DataFrame, keys: Sequence[str], order: str, name: str = "previous", chunk: Column | None = None) -> DataFrame:
+    """Adds the ``order`` value of the row before each row of its key (NULL for the first), chunk by chunk as ``chunked_fill``."""
+    chunk = hour_start(F.col(order)) if chunk is None else chunk
+    ck = [*keys, "_chunk"]
+    local = df.withColumn("_chunk", chunk).withColumn("_inside", F.lag(order).over(Window.partitionBy(*ck).orderBy(order)))
+    ends = local.groupBy(*ck).agg(F.max(order).alias("_end"))
+    carry = ends.select(*ck, F.lag("_end").over(Window.partitionBy(*keys).orderBy("_chunk")).alias("_before"))
+    return local.join(carry, ck, "left").select(*df.columns, F.coalesce("_inside", "_before").alias(name))

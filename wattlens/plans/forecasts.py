@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattlens.functions.rules import time_of_day_bucket
 from wattlens.operators.blocked import blocked_trailing_mean
 from wattlens.operators.forecast import error_metrics, residual_columns, stack_windows
+from wattlens.operators.next_day import next_day, next_day_errors
 from wattlens.operators.windows import trailing_mean
 from wattlens.plans.common import SERIES_CTE, meter_series
 from wattlens.sources.sinks import write_table
@@ -121,6 +122,17 @@ def forecast_error_by_bucket(spark: SparkSession, data_dir: str, w: int = 24) ->
     )
 
 
+def forecast_next_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each meter's load in the 24 hours after its last reading, beside the mean of its last 24 rows.
+
+    With ``out_dir`` the errors of both over each meter's last known day are written too.
+    """
+    series = meter_series(spark, data_dir)
+    if out_dir:
+        write_table(next_day_errors(series), os.path.join(out_dir, "next_day_errors"))
+    return next_day(series)
+
+
 ROLLING_FORECAST_NEXT_HOUR_SQL = SERIES_CTE + """
 SELECT meter_id, ts, power_kw,
   avg(power_kw) OVER (PARTITION BY meter_id ORDER BY idx ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS pred_24,
@@ -184,3 +196,17 @@ SELECT meter_id, bucket, count(*) AS n, sqrt(avg((power_kw - p) * (power_kw - p)
        avg(abs(power_kw - p)) AS mae, avg(abs(power_kw - p) / (power_kw + 1e-9)) * 100 AS mape
 FROM pred GROUP BY meter_id, bucket
 """
+
+FORECAST_NEXT_DAY_SQL = SERIES_CTE + """,
+ends AS (SELECT *, count(*) OVER m AS n, max(ts) OVER m AS last FROM series WINDOW m AS (PARTITION BY meter_id)),
+recent AS (SELECT meter_id, power_kw, hour(ts) AS clock_hour, isodow(ts) >= 6 AS rest FROM ends WHERE last - ts < INTERVAL 28 DAY),
+kinds AS (SELECT meter_id, clock_hour, rest, median(power_kw) AS m FROM recent GROUP BY ALL),
+clocks AS (SELECT meter_id, clock_hour, median(power_kw) AS m FROM recent GROUP BY ALL),
+meters AS (SELECT meter_id, date_trunc('hour', max(last)) AS last, avg(power_kw) AS baseline_kw FROM ends WHERE idx >= n - 24 GROUP BY meter_id),
+ahead AS (SELECT meter_id, baseline_kw, CAST(h AS INTEGER) AS horizon, last + h * INTERVAL 1 HOUR AS hour_start FROM meters, range(1, 25) t(h))
+SELECT a.meter_id, a.horizon, a.hour_start, a.baseline_kw,
+       coalesce(k.m, c.m, (SELECT median(m) FROM clocks WHERE meter_id = a.meter_id)) AS predicted_kw
+FROM ahead a
+LEFT JOIN kinds k ON k.meter_id = a.meter_id AND k.clock_hour = hour(a.hour_start) AND k.rest = (isodow(a.hour_start) >= 6)
+LEFT JOIN clocks c ON c.meter_id = a.meter_id AND c.clock_hour = hour(a.hour_start)
+"""

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattlens.functions.parse import clean_double
-from wattlens.functions.rules import load_confidence, load_label, load_priority, reading_advice, room_advice
+from wattlens.functions.parse import clean_double, hour_start
+from wattlens.functions.rules import HIGH_KW, load_action, load_confidence, load_label, load_priority, reading_advice, room_advice
 from wattlens.plans.common import SERIES_CTE, meter_series
 from wattlens.sources.requests import explode_rooms, parse_requests
 from wattlens.sources.sinks import write_json_report, write_table
@@ -142,6 +142,29 @@ def room_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_totals(parse_requests(read_table(spark, data_dir, "room_requests")))
 
 
+def load_episodes(series: DataFrame, high: float = HIGH_KW) -> DataFrame:
+    """Each unbroken stretch of rows at or above ``high`` per meter, as one row.
+
+    A stretch ends at a lower row and at a clock hour without a row. The runs
+    are numbered in the order in which the series is already sorted.
+    """
+    ordered = Window.partitionBy("meter_id").orderBy("ts")
+    rows = series.select("meter_id", "ts", "power_kw", (F.col("power_kw") >= high).alias("_high"), hour_start(F.col("ts")).alias("_hour"))
+    follows = F.lag("_high").over(ordered) & (F.timestamp_diff("HOUR", F.lag("_hour").over(ordered), F.col("_hour")) <= 1)
+    rows = rows.withColumn("_begins", F.when(F.col("_high") & ~F.coalesce(follows, F.lit(False)), 1).otherwise(0))
+    rows = rows.withColumn("_run", F.sum("_begins").over(ordered)).where("_high")
+    episodes = rows.groupBy("meter_id", "_run").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("readings"), F.avg("power_kw").alias("mean_kw"), F.max("power_kw").alias("peak_kw")
+    )
+    labelled = episodes.withColumn("label", load_label(F.col("peak_kw"), high=high))
+    return labelled.withColumn("action", load_action(F.col("label"))).drop("_run")
+
+
+def high_load_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One case for each stretch of high load of a meter: its span, level, peak and what to do."""
+    return load_episodes(meter_series(spark, data_dir))
+
+
 _LABEL_SQL = """CASE WHEN {p} IS NULL THEN NULL WHEN {p} >= 4.0 THEN 'CRITICAL' WHEN {p} >= 2.5 THEN 'HIGH'
   WHEN {p} <= 0.3 THEN 'LOW' ELSE 'NORMAL' END"""
 _PRIORITY_SQL = """CASE WHEN {p} IS NULL THEN NULL WHEN {p} >= 4.0 THEN 3 WHEN {p} >= 2.5 THEN 2
@@ -231,3 +254,19 @@ SELECT request_id, valid, rooms,
        CASE WHEN rooms > 0 THEN round(CAST(CAST(total / rooms AS VARCHAR) AS DECIMAL(38, 12)), 4)::DOUBLE ELSE 0.0 END AS avg_power
 FROM tot
 """
+
+HIGH_LOAD_EPISODES_SQL = SERIES_CTE + """,
+steps AS (
+  SELECT *, power_kw >= 2.5 AS high, lag(power_kw >= 2.5) OVER w AS was_high,
+         date_diff('hour', lag(ts) OVER w, ts) AS hours
+  FROM series WINDOW w AS (PARTITION BY meter_id ORDER BY ts)
+),
+runs AS (
+  SELECT *, sum(CASE WHEN high AND NOT coalesce(was_high AND hours <= 1, false) THEN 1 ELSE 0 END) OVER (PARTITION BY meter_id ORDER BY ts) AS run
+  FROM steps
+)
+SELECT meter_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS readings, avg(power_kw) AS mean_kw, max(power_kw) AS peak_kw,
+       CASE WHEN max(power_kw) >= 4.0 THEN 'CRITICAL' ELSE 'HIGH' END AS label,
+       CASE WHEN max(power_kw) >= 4.0 THEN 'shed load now' ELSE 'reduce load' END AS action
+FROM runs WHERE high GROUP BY meter_id, run
+"""
