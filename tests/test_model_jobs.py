@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from wattlens.models.detector import SegmentDetector
 from wattlens.operators.segments import SLIDING_FEATURES
-from wattlens.plans import anomalies, distribution, segments, streams
+from wattlens.plans import anomalies, dashboard, distribution, segments, streams
 from wattlens.plans.common import meter_series
 from wattlens.sources.tables import read_table
 
@@ -193,3 +194,41 @@ def test_meter_anomaly_summary_combines_stats_and_rates(spark, small_dir):
         assert got[c].to_numpy() == pytest.approx(stats[c].to_numpy(), rel=1e-12, nan_ok=True)
     assert (got["anomalies"] == rates["anomalous"]).all()
     assert got["anomaly_pct"].to_numpy() == pytest.approx(rates["anomaly_pct"].to_numpy())
+
+
+def test_score_drift_by_pandas(spark, small_dir, scored, segment_scores):
+    _, seg = segment_scores
+    got = anomalies.segment_score_drift(spark, small_dir).toPandas().set_index("month").sort_index()
+    first = scored[scored["scored"]].groupby(["meter_id", "segment_id"]).agg(ts=("ts", "min"), score=("anomaly_score", "first"))
+    months = first.groupby(first["ts"].dt.to_period("M").dt.start_time.dt.date)["score"]
+    assert list(got.index) == sorted(months.groups) and got["segments"].sum() == len(seg) and got["flagged"].sum() == seg["anomaly"].sum()
+    for name, value in {"mean_score": months.mean(), "min_score": months.min(), "max_score": months.max(), "q1_score": months.quantile(0.25), "median_score": months.median(), "q3_score": months.quantile(0.75)}.items():
+        assert got[name].to_numpy() == pytest.approx(value.sort_index().to_numpy(), abs=1e-9)
+    assert ((got["flagged"] > 0) == (got["min_score"] < 0)).all()
+
+
+def test_score_drift_keeps_a_stored_model(spark, small_dir, medium_dir, tmp_path):
+    anomalies.detect_segment_anomalies(spark, small_dir, str(tmp_path))
+    path = f"{tmp_path}/detector_sliding"
+    threshold = SegmentDetector.load(spark, path).threshold
+    later = anomalies.segment_score_drift(spark, medium_dir, path)
+    assert later.agg(F.sum("segments")).first()[0] > anomalies.segment_score_drift(spark, small_dir, path).agg(F.sum("segments")).first()[0]
+    assert SegmentDetector.load(spark, path).threshold == threshold
+
+
+def test_dashboard_records(spark, small_dir, scored, tmp_path):
+    got = dashboard.build_dashboard_records(spark, small_dir, str(tmp_path)).toPandas().set_index("meter_id")
+    assert set(got.index) == set(scored["meter_id"])
+    assert (got["anomalies"] == scored.groupby("meter_id")["anomaly"].sum()).all()
+    insights = anomalies.meter_insights(spark, small_dir).toPandas().sort_values("position").groupby("meter_id")
+    forms = {"warning": "{:.2f}", "alert": "{:.2f}", "critical": "{:.0f}", "info": "{:.2f}", "model": "{:.1f}%", "ok": ""}
+    for meter, rows in insights:
+        texts = got.loc[meter, "findings"]
+        assert len(texts) == len(rows)
+        assert all(forms[kind].format(value) in text for text, kind, value in zip(texts, rows["kind"], rows["value"]))
+    assert got["findings"].map(lambda f: f[-1]).nunique() == 1
+    assert set(got["action"]) <= {"shed load now", "reduce load", "none"}
+    records = spark.read.json(f"{tmp_path}/dashboard_records").toPandas().set_index("meter_id")
+    recent = scored.sort_values("ts").groupby("meter_id")["power_kw"].apply(lambda p: p.tail(min(200, max(0, len(p) - 23))).tolist())
+    for meter, points in records["recent_forecast"].items():
+        assert [p["actual"] for p in points or []] == recent[meter]

@@ -10,6 +10,7 @@ quantile at position ``p*(N-1)``, whatever the number of rows or ties.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,3 +43,24 @@ def exact_quantile(df: DataFrame, col: str, p: float, total: int | None = None)
     if len(ranks) == 1:
         return stats[k]
     return stats[k] + frac * (stats[k + 1] - stats[k])
+
+
+def grouped_quantiles(df: DataFrame, key: str, col: str, shares: dict[str, float]) -> DataFrame:
+    """Per ``key`` the exact linearly interpolated quantiles of ``col``, named as in ``shares``, for groups of any size.
+
+    NULL values are ignored; a key with only such has no row.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(key, F.col(col).alias("_value")).agg(F.count("*").alias("_n"))
+    summed = running_sums(counts, [key, "_value"], ["_n"], descending=False, prefix="_upto")
+    totals = summed.groupBy(key).agg(F.min(F.col("_upto_n") - F.col("_n")).alias("_before"), F.sum("_n").alias("_total")).withColumnRenamed(key, "_key")
+    ranked = summed.join(totals, F.col(key).eqNullSafe(F.col("_key"))).withColumn("_end", F.col("_upto_n") - F.col("_before"))
+
+    def at(rank):
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_n")), F.col("_value")))
+
+    found = []
+    for name, share in shares.items():
+        place = F.lit(share) * (F.col("_total") - 1)
+        found += [at(F.floor(place)).alias(f"_low_{name}"), at(F.ceil(place)).alias(f"_high_{name}"), F.max(place - F.floor(place)).alias(f"_part_{name}")]
+    between = [(F.col(f"_low_{n}") + F.col(f"_part_{n}") * (F.col(f"_high_{n}") - F.col(f"_low_{n}"))).alias(n) for n in shares]
+    return ranked.groupBy(key).agg(*found).select(key, *between)

@@ -10,6 +10,7 @@ recomputation of one partition, not a refit.
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from wattlens.models.detector import COMPONENTS, SEED, SegmentDetector, fit_dete
 from wattlens.models.pca import fit_pca
 from wattlens.models.scaling import fit_standardizer
 from wattlens.operators.evaluate import confusion_counts, majority_day_labels, roc_auc
+from wattlens.operators.quantiles import grouped_quantiles
 from wattlens.operators.segments import (
     HALVES_FEATURES,
     SLIDING_FEATURES,
@@ -26,7 +28,7 @@ from wattlens.operators.segments import (
     segment_features_sliding,
 )
 from wattlens.plans.segments import SEGMENT_FEATURES_SLIDING_SQL, attach_scores, segmented_series
-from wattlens.session import checkpoint_dir
+from wattlens.session import checkpoint_dir, scratch_path
 from wattlens.sources.sinks import table_version, write_table
 from wattlens.sources.tables import read_table
 
@@ -379,6 +381,43 @@ def meter_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stored_detector(spark: SparkSession, data_dir: str, path: str) -> SegmentDetector:
+    """The serving model kept at ``path``; if there is none, one is fitted on ``data_dir`` and kept there."""
+    if not SegmentDetector.exists(spark, path):
+        _, model, _ = fitted_detector(spark, data_dir, "sliding")
+        model.save(spark, path)
+    return SegmentDetector.load(spark, path)
+
+
+def score_drift(scored: DataFrame) -> DataFrame:
+    """Per ``month``: segments, those flagged, and the spread of ``anomaly_score``. Quantiles are exact for any number of segments."""
+    flagged = F.count_if(F.col("anomaly_score") < 0)
+    months = scored.groupBy("month").agg(
+        F.count("*").alias("segments"),
+        flagged.alias("flagged"),
+        (flagged / F.count("*")).alias("flagged_share"),
+        F.avg("anomaly_score").alias("mean_score"),
+        F.min("anomaly_score").alias("min_score"),
+        F.max("anomaly_score").alias("max_score"),
+    )
+    spread = grouped_quantiles(scored, "month", "anomaly_score", {"q1_score": 0.25, "median_score": 0.5, "q3_score": 0.75})
+    return months.join(spread, "month").select("month", "segments", "flagged", "flagged_share", "mean_score", "min_score", "q1_score", "median_score", "q3_score", "max_score")
+
+
+def segment_score_drift(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """How segment scores under one stored model change from month to month.
+
+    ``model_path`` is a model saved by ``detect_segment_anomalies`` (its folder
+    ``detector_sliding``); newer readings are scored without fitting it again.
+    Without a path the model is kept in the shared scratch folder, one for each ``data_dir``.
+    """
+    path = model_path or scratch_path(spark, f"serving-model-{zlib.crc32(data_dir.rstrip('/').encode()):08x}")
+    model = stored_detector(spark, data_dir, path)
+    rows = segmented_series(spark, data_dir).where(F.col("segment_id").isNotNull())
+    starts = rows.where(F.col("pos") == 0).select("meter_id", "segment_id", F.to_date(F.date_trunc("month", F.to_date("ts"))).alias("month"))
+    scores = model.score(spark, segment_features_sliding(rows)).select("meter_id", "segment_id", "anomaly_score")
+    return score_drift(scores.join(starts, ["meter_id", "segment_id"]).select("month", "anomaly_score").checkpoint())
+
 
 STANDARDIZE_FEATURES_SQL = "WITH f AS (" + SEGMENT_FEATURES_SLIDING_SQL + """)
 SELECT meter_id, segment_id,
