@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlens.llm.storage import shuffles_removed
+
 
 def _line(name: str, value: Column) -> Column:
     """A header line, or nothing for a null value; line breaks inside a value are written as in addresses."""
@@ -35,7 +37,8 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     keyed = named.withColumn("digest", F.sha2("payload", 256))
     # Copies are joined before the shuffle, so a page that a third of the rows repeat travels once for each task.
     unique = keyed.groupBy("digest").agg(F.min("page").alias("first_page"), F.any_value("payload").alias("payload"))
-    unique.write.parquet(f"{folder}/payloads")
+    with shuffles_removed(pages.sparkSession):
+        unique.write.parquet(f"{folder}/payloads")
     first = pages.sparkSession.read.parquet(f"{folder}/payloads").select("digest", "first_page")
     records = keyed.select("page", "url", "digest", F.octet_length("payload").alias("size"), (F.octet_length("payload") >= revisit_from).alias("shared")).join(first, "digest")
     revisits = F.col("shared") & F.coalesce(F.col("page") != F.col("first_page"), F.col("first_page").isNotNull())
@@ -52,30 +55,36 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
         _line("Content-Length", F.when(revisits, 0).otherwise(F.col("size"))),
         F.lit("\r\n"),
     )
-    records.select("digest", F.encode(header, "utf-8").alias("header")).write.parquet(f"{folder}/records")
+    with shuffles_removed(pages.sparkSession):
+        records.select("digest", F.encode(header, "utf-8").alias("header")).write.parquet(f"{folder}/records")
+
+
+def restore_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records as WARC bytes (``record``) with the ``payload`` each stands for, also where the record only revisits it."""
+    joined = spark.read.parquet(f"{folder}/records").join(spark.read.parquet(f"{folder}/payloads").select("digest", "payload"), "digest")
+    revisit = F.contains("header", F.lit(b"\r\nWARC-Type: revisit\r\n"))
+    return joined.select(F.concat("header", F.when(revisit, F.lit(b"")).otherwise(F.col("payload")), F.lit(b"\r\n\r\n")).alias("record"), "payload")
 
 
 def _field(name: str, pattern: str = "(.*?)") -> Column:
-    found = F.regexp_extract(F.decode("header", "utf-8"), f"\\r\\n{name}: {pattern}\\r\\n", 1)
+    found = F.regexp_extract("header", f"\\r\\n{name}: {pattern}\\r\\n", 1)
     return F.when(found != "", found)
 
 
-def read_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Per record: ``page_id``, ``record_type``, ``refers_to``, ``url``, and its payload's digest and size, taken anew from the stored bytes."""
-    stored = spark.read.parquet(f"{folder}/payloads").select("digest", F.sha2("payload", 256).alias("payload_digest"), F.octet_length("payload").cast("long").alias("payload_bytes"))
-    intact = F.when(F.col("digest") == F.col("payload_digest"), F.col("payload_digest")).otherwise(F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest"))))
-    return spark.read.parquet(f"{folder}/records").join(stored, "digest").select(
+def describe_records(records: DataFrame) -> DataFrame:
+    """Per restored record: ``page_id``, ``record_type``, ``refers_to``, ``url``, and its payload's digest and size.
+
+    Digest and size are taken from the payload itself; one that differs from
+    what the record's header says is an error.
+    """
+    header = F.concat(F.substring_index(F.decode("record", "utf-8"), "\r\n\r\n", 1), F.lit("\r\n"))
+    found = records.select(header.alias("header"), F.sha2("payload", 256).alias("digest"), F.octet_length("payload").cast("long").alias("payload_bytes"))
+    damaged = F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest"))).cast("string")
+    return found.select(
         _field("WARC-Record-ID", "<urn:page:(-?\\d+)>").cast("long").alias("page_id"),
         "payload_bytes",
-        intact.cast("string").alias("payload_digest"),
+        F.when(_field("WARC-Payload-Digest", "sha256:(.*?)") == F.col("digest"), F.col("digest")).otherwise(damaged).alias("payload_digest"),
         _field("WARC-Type").alias("record_type"),
         _field("WARC-Refers-To", "<urn:page:(-?\\d+)>").cast("long").alias("refers_to"),
         _field("WARC-Target-URI").alias("url"),
     )
-
-
-def restore_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records as WARC bytes (``record``) with the ``payload`` each stands for, also where the record only revisits it."""
-    joined = spark.read.parquet(f"{folder}/records").join(spark.read.parquet(f"{folder}/payloads").select("digest", "payload"), "digest")
-    own = F.when(_field("WARC-Type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
-    return joined.select(F.concat("header", own, F.lit(b"\r\n\r\n")).alias("record"), "payload")

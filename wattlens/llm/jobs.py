@@ -39,10 +39,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, then list the records as the archive gives them back."""
+    """Archive all pages, then restore all records and list what they hold."""
     folder = new_folder(spark, "page-archive")
     archive.write_archive(table(spark, data_dir, "pages"), folder)
-    return archive.read_headers(spark, folder).drop("url")
+    return archive.describe_records(archive.restore_records(spark, folder)).drop("url")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,19 +26,23 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet and read again: later steps neither compute it anew nor lose it with an executor.
-
-    Spark removes the write's shuffle files as soon as the table is complete.
-    """
-    spark, folder = df.sparkSession, new_folder(df.sparkSession, name)
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Inside, Spark removes a write's shuffle files as soon as the table is complete."""
     before = spark.conf.get(REMOVE_SHUFFLES, "false")
     spark.conf.set(REMOVE_SHUFFLES, "true")
     try:
-        df.write.option("compression", "zstd").parquet(folder)
+        yield
     finally:
         spark.conf.set(REMOVE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(folder)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet and read again: later steps neither compute it anew nor lose it with an executor."""
+    folder = new_folder(df.sparkSession, name)
+    with shuffles_removed(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def locate(address: str) -> tuple[fs.FileSystem, str]:
