@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from wattlens.operators.minutes import latest_minutes, typed_minutes
 from wattlens.plans import refresh
+from wattlens.plans.anomalies import fitted_detector
 from wattlens.sources.tables import read_table
-from wattlens.streaming import alerts, merge, rollup, upsert
+from wattlens.streaming import alerts, merge, rollup, scoring, upsert
 from wattlens.streaming.sources import table_stream
 
 
@@ -188,3 +189,15 @@ def test_only_touched_partitions_are_read(spark, small_dir):
     batch = stored.limit(1)
     plan = upsert.touched_rows(stored, batch, ["bucket"])._jdf.queryExecution().executedPlan().toString()
     assert f"bucket IN ({batch.first().bucket})" in plan or f"= {batch.first().bucket})" in plan.split("PartitionFilters")[1][:200]
+
+
+def test_scores_of_meters_outside_a_batch_stay(spark, small_dir, tmp_path):
+    _, model, _ = fitted_detector(spark, small_dir)
+    feed = read_table(spark, small_dir, "interval_readings")
+    late = F.xxhash64("meter_id", "ts") % 10 == 0
+    first = sorted(r.meter_id for r in feed.select("meter_id").distinct().collect())[0]
+    scoring.apply_reading_batch(spark, str(tmp_path / "whole"), feed, model, buckets=1)
+    for batch in (feed.where(~late), feed.where(late & (F.col("meter_id") == first)), feed.where(late & (F.col("meter_id") != first))):
+        scoring.apply_reading_batch(spark, str(tmp_path / "parts"), batch, model, buckets=1)
+    rows = [sorted(map(tuple, scoring.read_scores(spark, str(tmp_path / name)).collect())) for name in ("whole", "parts")]
+    assert rows[0] == rows[1] and len({r[0] for r in rows[0]}) > 1

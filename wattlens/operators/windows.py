@@ -139,23 +139,21 @@ def centered_mean(
     """Centred moving mean with a per-key window ``w = max(1, n // divisor)``.
 
     Rows ``idx - (w-1)//2 .. idx + w//2`` must all exist, else the mean is NULL.
-    Because ``w`` differs by key, the frame cannot be a literal ROWS frame; the
-    mean is the difference of two running sums looked up by position. The two
-    lookups are equi-joins on (key, position), so the cost stays linear in rows
-    for any ``w``.
+    Because ``w`` differs by key, the frame cannot be a literal ROWS frame: the
+    mean is the difference of two running sums, looked up by position in the
+    array of the key's rows. One pass and linear in rows, for any ``w``.
     """
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     running = F.sum(value).over(_ordered(keys, order).rowsBetween(Window.unboundedPreceding, 0))
-    base = (
-        series.withColumn("w", F.greatest(F.lit(1), F.floor(n / divisor)).cast("int"))
-        .withColumn("_n", n)
-        .withColumn("_cum", running)
-    )
-    ahead = F.floor(F.col("w") / 2)
-    behind = F.floor((F.col("w") - 1) / 2)
-    upper = base.select(*keys, (F.col(position) - ahead).alias(position), F.col("_cum").alias("_cum_hi"))
-    lower = base.select(*keys, (F.col(position) + behind + 1).alias(position), F.col("_cum").alias("_cum_lo"))
-    joined = base.join(upper, [*keys, position], "left").join(lower, [*keys, position], "left")
-    full = (F.col(position) - behind >= 0) & (F.col(position) + ahead <= F.col("_n") - 1)
-    smooth = F.when(full, (F.col("_cum_hi") - F.coalesce(F.col("_cum_lo"), F.lit(0.0))) / F.col("w"))
-    return joined.withColumn("smooth", smooth).drop("_n", "_cum", "_cum_hi", "_cum_lo")
+    rest = [c for c in series.columns if c not in keys]
+    row = F.struct(F.col(position).alias("_at"), running.alias("_cum"), *rest)
+    rows = series.select(*keys, row.alias("_row")).groupBy(*keys).agg(F.sort_array(F.collect_list("_row")).alias("_rows"))
+    n = F.size("_rows")
+    w = F.greatest(F.lit(1), F.floor(n / divisor)).cast("int")
+    rows = rows.withColumns({"w": w, "_ahead": F.floor(w / 2).cast("int"), "_behind": F.floor((w - 1) / 2).cast("int")})
+
+    def smoothed(r, i):
+        upto = F.get("_rows", i + F.col("_ahead"))["_cum"]
+        before = F.coalesce(F.get("_rows", i - F.col("_behind") - 1)["_cum"], F.lit(0.0))
+        return F.struct(*[r[c].alias(c) for c in rest], F.when(i >= F.col("_behind"), (upto - before) / F.col("w")).alias("smooth"))
+
+    return rows.select(*keys, "w", F.inline(F.transform("_rows", smoothed))).select(*series.columns, "w", "smooth")

@@ -17,6 +17,7 @@ from wattlens.plans.common import meter_series
 from wattlens.plans.minutes import TYPED_MINUTES_CTE
 from wattlens.plans.rules import ANALYZE_PROBES_SQL, ANALYZE_ROOMS_SQL, decision_sql, meter_baseline
 from wattlens.session import checkpoint_dir, scratch_path
+from wattlens.sources.sinks import write_table
 from wattlens.sources.tables import read_table
 from wattlens.streaming import alerts, merge, rollup, scoring
 from wattlens.streaming.sources import table_stream
@@ -30,6 +31,11 @@ def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return out_dir or scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
 
 
+def stored_baseline(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """The meters' baselines as a table below ``out``, so that micro-batches don't compute them from the whole history."""
+    return spark.read.parquet(write_table(meter_baseline(meter_series(spark, data_dir)), f"{out}/baseline"))
+
+
 def merge_interval_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the hourly feed into a current-readings table (resends vanish, later corrections win).
 
@@ -60,7 +66,7 @@ def stream_load_decisions(spark: SparkSession, data_dir: str, out_dir: str | Non
 def stream_probe_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alerts for arriving power probes that are anomalous or critical against the meter's history."""
     out = _out(spark, "probe_alerts", out_dir)
-    baseline = meter_baseline(meter_series(spark, data_dir))
+    baseline = stored_baseline(spark, data_dir, out)
     stream = table_stream(spark, data_dir, "power_probes", max_bytes_per_trigger=BATCH_BYTES)
     alerts.append_stream(alerts.probe_alerts(stream, baseline), out).awaitTermination()
     return spark.read.parquet(f"{out}/data")
@@ -69,7 +75,7 @@ def stream_probe_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_room_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Room-level alerts (anomalous, high or critical) from arriving room requests."""
     out = _out(spark, "room_alerts", out_dir)
-    baseline = meter_baseline(meter_series(spark, data_dir))
+    baseline = stored_baseline(spark, data_dir, out)
     stream = table_stream(spark, data_dir, "room_requests", max_bytes_per_trigger=BATCH_BYTES)
     alerts.append_stream(alerts.room_alerts(stream, baseline), out).awaitTermination()
     return spark.read.parquet(f"{out}/data")
