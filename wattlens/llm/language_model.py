@@ -22,7 +22,7 @@ from wattlens.llm.storage import locate, map_batches, new_folder, put_file, slic
 from wattlens.llm.words import hashed_words, mixed
 
 START, END, FIRST = 0, 1, 2  # numbers of the marks around a text, and of the first word
-HELD = 4_000_000  # counted keys that a task holds before it adds them up
+HELD = 2_000_000  # counted keys that a task holds before it adds them up
 
 
 def mapped(address: str, kind: str) -> np.ndarray:
@@ -46,7 +46,7 @@ def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return keys[first], np.add.reduceat(counts[order], first, axis=0)
+    return keys[first], np.add.reduceat(counts[order], first, axis=0, dtype=np.int64)
 
 
 def dealt(parts: Iterator[tuple[np.ndarray, np.ndarray]], shards: int, shard_of: Callable) -> Iterator[dict]:
@@ -74,13 +74,13 @@ def gathered(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[in
     """Each shard's keys and counts, from rows sorted by shard."""
     last, keys, counts = None, [], []
     for batch in batches:
-        for shard, k, c in zip(batch["shard"].to_pylist(), batch["keys"].to_pylist(), batch["counts"].to_pylist()):
+        for shard, k, c in zip(batch["shard"].to_pylist(), batch["keys"], batch["counts"]):
             if shard != last and keys:
                 yield last, *added_up(np.concatenate(keys), np.concatenate(counts))
                 keys, counts = [], []
             last = shard
-            keys.append(np.frombuffer(k, np.uint64))
-            counts.append(np.frombuffer(c, np.uint32).reshape(-1, width).astype(np.int64))
+            keys.append(np.frombuffer(k.as_buffer(), np.uint64))
+            counts.append(np.frombuffer(c.as_buffer(), np.uint32).reshape(-1, width))
     if keys:
         yield last, *added_up(np.concatenate(keys), np.concatenate(counts))
 
@@ -147,7 +147,7 @@ class Reader:
                 at = np.minimum(np.searchsorted(known, keys[part]), len(known) - 1)
                 hit = known[at] == keys[part]
                 place[part] = np.where(hit, at, -1)
-                count[part] = np.where(hit, self.array(f"{name}-counts", shard, "<u4")[at], 0)
+                count[part] = np.where(hit, self.array(f"{name}-counts", shard, "<u8")[at], 0)
         return place, count
 
     def words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +169,7 @@ class Reader:
             if len(known):
                 at = np.minimum(np.searchsorted(known, numbers[hit].astype(np.uint64)), len(known) - 1)
                 same = known[at] == numbers[hit].astype(np.uint64)
-                out[hit[same]] = self.array("near-counts", shard, "<u4").reshape(-1, 4)[at[same]]
+                out[hit[same]] = self.array("near-counts", shard, "<u8").reshape(-1, 4)[at[same]]
         return out
 
 
@@ -198,7 +198,7 @@ def train(texts: DataFrame, text: str = "text", shards: int | None = None) -> Bi
 
     Up to 4 billion distinct words are told apart.
     """
-    shards = shards or max(8, texts.rdd.getNumPartitions() // 2)
+    shards = shards or max(8, texts.rdd.getNumPartitions())
     texts = texts.select(F.col(text).alias("text"))
     folder = new_folder(texts.sparkSession, "bigram-model")
     model = BigramModel(folder, shards, 0, [0], 0)
@@ -226,7 +226,7 @@ def train(texts: DataFrame, text: str = "text", shards: int | None = None) -> Bi
                     yield {"shard": [-1], "n": [0], "total": [int(counts.sum())], "having": [[0] * 4], "keys": [None], "counts": [None]}
                     continue
                 put_file(model.file(f"{name}-keys", shard), keys.astype("<u8").tobytes())
-                put_file(model.file(f"{name}-counts", shard), counts.astype("<u4").tobytes())
+                put_file(model.file(f"{name}-counts", shard), counts.astype("<u8").tobytes())
                 having = np.bincount(np.minimum(counts[:, -1], 5), minlength=6)[1:5].tolist()
                 yield {"shard": [shard], "n": [len(keys)], "total": [int(counts[:, -1].sum())], "having": [having], "keys": [None], "counts": [None]}
                 for out in more(keys, counts) if more else ():
