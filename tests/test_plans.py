@@ -31,14 +31,16 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "voltage_v" not in scan
 
 
-def test_python_only_in_the_forest_and_the_density_sum():
+def test_python_on_meter_data_only_in_models_and_the_density_sum():
     users = set()
     for path in PACKAGE.rglob("*.py"):
+        if path.is_relative_to(PACKAGE / "llm"):
+            continue  # text corpora
         tree = ast.parse(path.read_text())
         for node in ast.walk(tree):
             if isinstance(node, ast.Attribute) and node.attr in {"pandas_udf", "udf", "applyInPandas", "mapInPandas"}:
                 users.add(path.name)
-    assert users == {"iforest.py", "stats.py"}
+    assert users == {"iforest.py", "abnormal_days.py", "lasting_drop.py", "stats.py"}
 
 
 @pytest.mark.parametrize(
