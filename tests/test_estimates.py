@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from wattlens.operators.complete import complete_hours
-from wattlens.operators.lasting_drop import clearest_drop, rank_drops
+from wattlens.operators.complete import complete_hours, estimate_errors
+from wattlens.operators.lasting_drop import clearest_drop, follow_up, rank_drops
 from wattlens.operators.next_day import next_day, next_day_errors
 from wattlens.plans.common import meter_series
 from wattlens.plans.energy import shifted_load
@@ -48,6 +48,17 @@ def test_complete_hours_of_short_series(spark):
     assert [(r.power_kw, r.measured) for r in got] == [(1.0, True), (2.5, False), (2.5, False), (4.0, True)]
 
 
+def test_errors_of_estimates(spark):
+    steady = estimate_errors(hourly(spark, [2.0] * 24 * 60)).toPandas().set_index("gap_hours")
+    assert sorted(steady.index) == [1, 6, 24, 72] and (steady["mae_kw"] < 1e-9).all() and (steady["energy_error_pct"] < 1e-9).all()
+    assert (steady["hours"] <= steady["gaps"] * steady.index).all() and steady.loc[1, "hours"] == steady.loc[1, "gaps"]
+    # The one hour that differs is the first of 1970, where a stretch of every length begins.
+    spike = estimate_errors(hourly(spark, [5.0] + [1.0] * 47, start="1970-01-01 00:00:00"), gap_hours=(1, 6)).toPandas().set_index("gap_hours")
+    assert spike.loc[1, "hours"] == 3 and np.isclose(spike.loc[1, "mae_kw"], 4 / 3) and np.isclose(spike.loc[1, "bias_kw"], -4 / 3)
+    assert spike.loc[6, "gaps"] == 1 and np.isclose(spike.loc[6, "energy_error_pct"], 40)
+    assert estimate_errors(hourly(spark, [1.0], start="1970-01-01 00:00:00")).count() == 0
+
+
 def test_next_day_beats_the_trailing_mean(spark, large_dir):
     errors = next_day_errors(meter_series(spark, large_dir)).toPandas()
     assert len(errors) >= 10
@@ -85,6 +96,17 @@ def test_ranks_of_meters_without_a_drop(spark):
     ]
 
 
+def test_follow_up_of_drops(spark):
+    days = pd.date_range("2024-01-01", periods=88)
+    # Made-up loads: all but the steady meter fall on day 30; from day 60 on they stay low, come back, or come back after ten days.
+    later = {"low": [0.4] * 28, "back": [1.0] * 28, "late": [0.4] * 10 + [0.9] * 18}
+    loads = {m: [1.0] * 30 + [0.4] * 30 + rest for m, rest in later.items()} | {"steady": [1.0] * 88, "short": [1.0]}
+    rows = [(m, d.date(), v) for m, values in loads.items() for d, v in zip(days, values)]
+    got = {r.meter_id: r for r in follow_up(spark.createDataFrame(rows, "meter_id string, day date, daily_mean double")).collect()}
+    assert {m: (r.returned, r.last_low_day) for m, r in got.items()} == {"low": (False, days[87].date()), "back": (True, None), "late": (True, days[69].date())}
+    assert {(r.change_day, r.before_kw, r.after_kw, r.later_days) for r in got.values()} == {(days[30].date(), 1.0, 0.4, 28)}
+
+
 def test_shifted_load(spark):
     got = shifted_load(hourly(spark, [1.0, 2.0, 4.0])).orderBy("hour_start").collect()
     assert [r.planned_kw for r in got] == [2.25, 2.25, 2.5]

@@ -59,6 +59,7 @@ PAIRS = {
     "high_load_episodes": (rules.high_load_episodes, rules.HIGH_LOAD_EPISODES_SQL),
     "complete_hourly_series": (energy.complete_hourly_series, energy.COMPLETE_HOURLY_SERIES_SQL),
     "monthly_energy_report": (energy.monthly_energy_report, energy.MONTHLY_ENERGY_REPORT_SQL),
+    "estimate_quality_report": (energy.estimate_quality_report, energy.ESTIMATE_QUALITY_REPORT_SQL),
     "plan_load_shift": (energy.plan_load_shift, energy.PLAN_LOAD_SHIFT_SQL),
     "submeter_energy_breakdown": (energy.submeter_energy_breakdown, energy.SUBMETER_ENERGY_BREAKDOWN_SQL),
     "forecast_next_day": (forecasts.forecast_next_day, forecasts.FORECAST_NEXT_DAY_SQL),
@@ -84,6 +85,7 @@ DIRTY_INPUT_JOBS = [
     "high_load_episodes",
     "complete_hourly_series",
     "monthly_energy_report",
+    "estimate_quality_report",
     "plan_load_shift",
     "submeter_energy_breakdown",
     "forecast_next_day",

@@ -1,10 +1,10 @@
-"""The day from which a meter's load fell and stayed low."""
+"""The day from which a meter's load fell and stayed low, and whether it came back."""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlens.operators.running import running_sums
@@ -13,6 +13,8 @@ from wattlens.operators.running import running_sums
 LEAST_DAYS = 14
 # A drop must take at least this share of the load; the seasons take up to a quarter.
 LEAST_DROP = 0.3
+# A meter's last days, by which earlier findings are followed up.
+LATER_DAYS = 28
 DROP = "at int, before_kw double, after_kw double, score double"
 
 
@@ -69,3 +71,24 @@ def rank_drops(daily: DataFrame) -> DataFrame:
     )
     ranked = running_sums(found, ["_order", "meter_id"], ["_one"], descending=False, prefix="rank")
     return ranked.select(F.col("rank_one").cast("int").alias("rank"), "meter_id", "days", "change_day", "before_kw", "after_kw", "score")
+
+
+def follow_up(daily: DataFrame, later_days: int = LATER_DAYS) -> DataFrame:
+    """Meters with a lasting drop before their last ``later_days`` days, and whether those days are back at the earlier level.
+
+    The load ``returned`` if the median of the later days is nearer to the load
+    before the drop than to that after it, and no longer counts as a drop.
+    ``last_low_day`` is the last later day below that level, null if none is.
+    """
+    last = F.max("day").over(Window.partitionBy("meter_id"))
+    dated = daily.select("meter_id", "day", "daily_mean", (F.col("day") > F.date_sub(last, later_days)).alias("_later"))
+    found = rank_drops(dated.where(~F.col("_later"))).where(F.col("change_day").isNotNull())
+    level = F.greatest((1 - LEAST_DROP) * F.col("before_kw"), (F.col("before_kw") + F.col("after_kw")) / 2)
+    case = ["rank", "meter_id", "change_day", "before_kw", "after_kw"]
+    later = found.select(*case, level.alias("_level")).join(dated.where("_later").drop("_later"), "meter_id")
+    cases = later.groupBy(*case, "_level").agg(
+        F.count("*").alias("later_days"),
+        F.median("daily_mean").alias("later_kw"),
+        F.max(F.when(F.col("daily_mean") <= F.col("_level"), F.col("day"))).alias("last_low_day"),
+    )
+    return cases.select(*case, "later_days", "later_kw", "last_low_day", (F.col("later_kw") > F.col("_level")).alias("returned"))

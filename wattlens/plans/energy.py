@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlens.functions.rules import HIGH_KW
-from wattlens.operators.complete import complete_hours
+from wattlens.operators.complete import complete_hours, estimate_errors
 from wattlens.operators.fill import previous_instant
 from wattlens.plans.common import SERIES_CTE, meter_series
 from wattlens.plans.minutes import MINUTE_POWER_HI, MINUTE_POWER_LO, TYPED_MINUTES_CTE, merged_minutes_checkpointed
@@ -58,6 +58,11 @@ def monthly_energy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_energy(complete_hourly_series(spark, data_dir))
 
 
+def estimate_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far estimates of outages of 1 to 72 hours lie from the readings, to say how much a statement's estimated part can be trusted."""
+    return estimate_errors(hourly_means(meter_series(spark, data_dir)))
+
+
 def shifted_load(hourly: DataFrame, high: float = HIGH_KW) -> DataFrame:
     """For days with an hour above ``high``: each hour's load after the excess has moved to the day's lowest hours.
 
@@ -144,6 +149,31 @@ months AS (
 SELECT *, 100 * (mean_kw / lag(mean_kw) OVER (PARTITION BY meter_id ORDER BY month) - 1) AS change_pct FROM months
 """
 
+ESTIMATE_QUALITY_REPORT_SQL = HOURS_CTE + """,
+placed AS (
+  SELECT *, date_diff('hour', TIMESTAMP '1970-01-01', hour_start) AS n, floor(date_diff('hour', TIMESTAMP '1970-01-01', hour_start) / (17 * gap_hours)) AS gap
+  FROM hours, (VALUES (1), (6), (24), (72)) lengths(gap_hours)
+),
+trials AS (
+  SELECT *, hour(hour_start) AS clock_hour, isodow(hour_start) >= 6 AS rest, n - gap * 17 * gap_hours < gap_hours AS left_out,
+         CASE WHEN n - gap * 17 * gap_hours >= gap_hours THEN power_kw END AS known
+  FROM placed
+),
+estimated AS (
+  SELECT *, coalesce(
+      avg(known) OVER (PARTITION BY meter_id, gap_hours, clock_hour, rest ORDER BY hour_start RANGE BETWEEN INTERVAL 14 DAY PRECEDING AND INTERVAL 14 DAY FOLLOWING),
+      avg(known) OVER (PARTITION BY meter_id, gap_hours, clock_hour), avg(known) OVER (PARTITION BY meter_id, gap_hours)) - power_kw AS off
+  FROM trials
+),
+gaps AS (
+  SELECT meter_id, gap_hours, gap, count(*) AS hours, sum(abs(off)) AS absolute, sum(off) AS off, sum(power_kw) AS kwh
+  FROM estimated WHERE left_out AND off IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT meter_id, gap_hours, count(*) AS gaps, CAST(sum(hours) AS BIGINT) AS hours, sum(absolute) / sum(hours) AS mae_kw,
+       sum(off) / sum(hours) AS bias_kw, 100 * sum(abs(off)) / sum(kwh) AS energy_error_pct
+FROM gaps GROUP BY 1, 2
+"""
+
 PLAN_LOAD_SHIFT_SQL = HOURS_CTE + """,
 days AS (
   SELECT meter_id, CAST(hour_start AS DATE) AS day, greatest(2.5, avg(power_kw)) AS top, list(power_kw ORDER BY power_kw) AS loads

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlens.models.abnormal_days import FEATURES, day_features, learn, score_days
-from wattlens.operators.lasting_drop import rank_drops
+from wattlens.operators.lasting_drop import follow_up, rank_drops
 from wattlens.plans.common import meter_series
 from wattlens.plans.evaluation import day_truth
 from wattlens.plans.profiles import daily_means
@@ -21,6 +21,11 @@ def rank_theft_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_drops(daily_means(spark, data_dir))
 
 
+def drop_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meters whose load had fallen four weeks before their last reading, and whether it has come back since, so that cases can be closed."""
+    return follow_up(daily_means(spark, data_dir))
+
+
 def retrain_with_expert_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every day of every meter with a score of how abnormal it looks, learnt from the days that reviewers have judged.
 
