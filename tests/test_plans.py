@@ -5,7 +5,7 @@ import pathlib
 
 import pytest
 
-from wattlens.plans import distribution, trends
+from wattlens.plans import distribution, minutes, trends
 
 PACKAGE = pathlib.Path(__file__).resolve().parents[1] / "wattlens"
 
@@ -31,6 +31,13 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "voltage_v" not in scan
 
 
+def test_validation_broadcasts_no_table_as_long_as_its_input(spark, small_dir):
+    checked = minutes.validate_raw_minutes(spark, small_dir)
+    checked.collect()  # adaptive execution has settled its joins by then
+    plan = _plan(checked)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_python_on_meter_data_only_in_models_and_the_density_sum():
     users = set()
     for path in PACKAGE.rglob("*.py"):

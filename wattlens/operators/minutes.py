@@ -61,7 +61,9 @@ def validate_minutes(raw: DataFrame, row_id: Column | None = None) -> DataFrame:
 
     Both facts come from aggregates with one row per ``reading_id`` and per
     (meter, time), joined back on ``reading_id``; adaptive execution splits a
-    ``reading_id`` that carries a large share of the rows.
+    ``reading_id`` that carries a large share of the rows. Both are as long as
+    the input, so they are merged, never broadcast: a well-compressed table
+    looks small to Spark's size estimate but not to the driver's memory.
     """
     if row_id is None:
         row_id = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
@@ -85,12 +87,12 @@ def validate_minutes(raw: DataFrame, row_id: Column | None = None) -> DataFrame:
         .groupBy("_m", "_t")
         .agg(F.max(F.struct(F.col("_at"), F.col("reading_id"))).alias("_win"))
     )
-    verdict = per_reading.join(latest, ["_m", "_t"], "left").select(
+    verdict = per_reading.join(latest.hint("merge"), ["_m", "_t"], "left").select(
         "reading_id",
         "_keeper",
         F.coalesce(F.struct(F.col("_at"), F.col("reading_id")) < F.col("_win"), F.lit(False)).alias("_superseded"),
     )
-    checked = rows.join(verdict, "reading_id", "left")
+    checked = rows.join(verdict.hint("merge"), "reading_id", "left")
     p = F.col("power_kw")
     reason = (
         F.when(F.col("reading_time").isNull(), "bad_time")
