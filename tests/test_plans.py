@@ -31,8 +31,9 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "voltage_v" not in scan
 
 
-def test_validation_broadcasts_no_table_as_long_as_its_input(spark, small_dir):
-    checked = minutes.validate_raw_minutes(spark, small_dir)
+@pytest.mark.parametrize("job", [minutes.validate_raw_minutes, minutes.validation_summary])
+def test_validation_broadcasts_no_table_as_long_as_its_input(spark, small_dir, job):
+    checked = job(spark, small_dir)
     checked.collect()  # adaptive execution has settled its joins by then
     plan = _plan(checked)
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
