@@ -201,3 +201,12 @@ def test_scores_of_meters_outside_a_batch_stay(spark, small_dir, tmp_path):
         scoring.apply_reading_batch(spark, str(tmp_path / "parts"), batch, model, buckets=1)
     rows = [sorted(map(tuple, scoring.read_scores(spark, str(tmp_path / name)).collect())) for name in ("whole", "parts")]
     assert rows[0] == rows[1] and len({r[0] for r in rows[0]}) > 1
+
+
+def test_merging_holds_no_unsorted_split_in_memory(spark):
+    # Readings made up for this test: a correction and a resend of one minute, and another meter's reading.
+    rows = spark.createDataFrame([("m1", 1, 5, 1.0), ("m1", 2, 4, 2.0), ("m1", 2, 6, 3.0), (None, 1, 1, 4.0)], "meter string, at int, id int, kw double")
+    latest = upsert.latest_by_key(rows, ["meter"], ["at", "id"])
+    assert sorted(map(tuple, latest.collect()), key=str) == [("m1", 2, 6, 3.0), (None, 1, 1, 4.0)]
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan

@@ -17,10 +17,9 @@ import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattlens.operators.series import arrival_order
 from wattlens.sources.sinks import _jvm_fs, append_note, latest_note, path_exists
 
 # Meter buckets per time period. Size it so one (period, bucket) partition
@@ -44,19 +43,16 @@ def meter_bucket(meter: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key the row with the greatest ``order`` tuple (a partial aggregate before the shuffle).
+    """Per key the row with the greatest ``order`` tuple.
 
-    An (arrival time, id) order is packed into one exact decimal so the
-    aggregate stays hash-based; other orders compare as a struct.
+    Few keys repeat within a batch, so a hash aggregate would hold nearly every
+    row of an input split in memory. Rows are shuffled by key and sorted
+    instead, which can spill; the size of a task follows from the shuffle, not
+    from the stored files.
     """
-    rest = [c for c in df.columns if c not in keys]
-    types = dict(df.dtypes)
-    if len(order) == 2 and types[order[0]] == "timestamp_ntz" and types[order[1]] in ("bigint", "int"):
-        rank = arrival_order(F.col(order[0]), F.col(order[1]))
-    else:
-        rank = F.struct(*order)
-    ranked = df.withColumn("_rank", rank)
-    return ranked.groupBy(*keys).agg(*[F.max_by(c, "_rank").alias(c) for c in rest])
+    newest = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    ranked = df.repartition(*keys).withColumn("_rank", F.row_number().over(newest))
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
