@@ -5,7 +5,7 @@ import pathlib
 
 import pytest
 
-from wattlens.plans import distribution, minutes, trends
+from wattlens.plans import distribution, minutes, rules, trends
 
 PACKAGE = pathlib.Path(__file__).resolve().parents[1] / "wattlens"
 
@@ -39,6 +39,13 @@ def test_validation_broadcasts_no_table_as_long_as_its_input(spark, small_dir, j
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_room_requests_are_dealt_out_before_their_bodies_are_read(spark, small_dir):
+    plan = _plan(rules.room_totals(spark, small_dir))
+    scans = plan.split("FileScan parquet")[:-1]
+    for above in scans:  # what runs between a scan and the next shuffle above it
+        assert "from_json" not in above[above.rindex("Exchange") :] and "json_object_keys" not in above[above.rindex("Exchange") :]
+
+
 def test_python_on_meter_data_only_in_models_and_the_density_sum():
     users = set()
     for path in PACKAGE.rglob("*.py"):

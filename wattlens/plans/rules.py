@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattlens.functions.parse import clean_double, hour_start
 from wattlens.functions.rules import HIGH_KW, load_action, load_confidence, load_label, load_priority, reading_advice, room_advice
 from wattlens.plans.common import SERIES_CTE, meter_series
+from wattlens.session import checkpoint_dir
 from wattlens.sources.requests import explode_rooms, parse_requests
 from wattlens.sources.sinks import write_json_report, write_table
 from wattlens.sources.tables import read_table
@@ -90,10 +91,14 @@ def judge_rooms(rooms: DataFrame, baseline: DataFrame) -> DataFrame:
     return judged
 
 
-def room_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per room element of every usable request."""
-    parsed = parse_requests(read_table(spark, data_dir, "room_requests"))
-    return explode_rooms(parsed, ["request_id", "meter_id"])
+def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every room request with its ``valid`` flag and ``rooms``.
+
+    Reading the JSON bodies takes far longer than reading the file, so requests
+    are dealt out first: a file of one row group would leave them to one task.
+    """
+    requests = read_table(spark, data_dir, "room_requests").select("request_id", "meter_id", "body")
+    return parse_requests(requests.repartition("request_id")).drop("body")
 
 
 def request_totals(parsed: DataFrame) -> DataFrame:
@@ -122,12 +127,15 @@ def analyze_rooms(spark: SparkSession, data_dir: str, out_dir: str | None = None
     request are written as well.
     """
     baseline = meter_baseline(meter_series(spark, data_dir))
-    judged = judge_rooms(room_rows(spark, data_dir), baseline)
+    parsed = parsed_requests(spark, data_dir)
+    if out_dir:  # several tables are made from the parsed requests and the judged rooms
+        checkpoint_dir(spark)
+        parsed = parsed.checkpoint()
+    judged = judge_rooms(explode_rooms(parsed, ["request_id", "meter_id"]), baseline)
     result = judged.select("request_id", "position", "name", "power", "z", "anomaly", "label", "advice")
     if out_dir:
-        parsed = parse_requests(read_table(spark, data_dir, "room_requests"))
-        totals = request_totals(parsed)
-        write_table(totals, os.path.join(out_dir, "room_totals"))
+        result = result.checkpoint()
+        totals = spark.read.parquet(write_table(request_totals(parsed), os.path.join(out_dir, "room_totals")))
         nested = (
             result.groupBy("request_id")
             .agg(F.sort_array(F.collect_list(F.struct("position", "name", "power", "z", "anomaly", "label", "advice"))).alias("results"))
@@ -139,7 +147,7 @@ def analyze_rooms(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def room_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per room request: valid flag, number of rooms, total and mean room power."""
-    return request_totals(parse_requests(read_table(spark, data_dir, "room_requests")))
+    return request_totals(parsed_requests(spark, data_dir))
 
 
 def load_episodes(series: DataFrame, high: float = HIGH_KW) -> DataFrame:

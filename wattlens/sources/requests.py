@@ -28,20 +28,20 @@ def body_rooms(body: Column) -> Column:
     return F.transform(rooms, lambda room: F.coalesce(F.to_json(room), F.lit("null")))
 
 
-def body_is_valid(body: Column) -> Column:
-    """Just one JSON object whose ``rooms`` is a list or absent (absent counts as an empty list)."""
+def body_is_valid(body: Column, rooms: Column) -> Column:
+    """Just one JSON object whose ``rooms`` is a list or absent (absent counts as an empty list); ``rooms`` is its ``body_rooms``."""
     alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1
     keys = F.when(alone, F.json_object_keys(body))
     has_rooms = F.array_contains(keys, "rooms")
-    return F.coalesce(keys.isNotNull() & (~has_rooms | body_rooms(body).isNotNull()), F.lit(False))
+    return F.coalesce(keys.isNotNull() & (~has_rooms | rooms.isNotNull()), F.lit(False))
 
 
 def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``valid`` and ``rooms`` (array of element texts, empty when absent or invalid)."""
-    rooms = F.when(body_is_valid(F.col(body)), F.coalesce(body_rooms(F.col(body)), F.array().cast("array<string>")))
-    return requests.withColumn("valid", body_is_valid(F.col(body))).withColumn(
-        "rooms", F.coalesce(rooms, F.array().cast("array<string>"))
-    )
+    read = requests.withColumn("rooms", body_rooms(F.col(body)))
+    read = read.withColumn("valid", body_is_valid(F.col(body), F.col("rooms")))
+    listed = F.coalesce(F.when(F.col("valid"), F.col("rooms")), F.array().cast("array<string>"))
+    return read.select(*requests.columns, "valid", listed.alias("rooms"))
 
 
 def explode_rooms(parsed: DataFrame, keep: list[str]) -> DataFrame:
