@@ -51,7 +51,8 @@ def explode_rooms(parsed: DataFrame, keep: list[str]) -> DataFrame:
     missing or null; ``power`` is the number (a quoted number counts), 0 when
     missing, null or not numeric, rounded to 4 places.
     """
-    rows = parsed.select(*keep, F.posexplode("rooms").alias("position", "_elem"))
+    # Without "outer" Spark would look for empty lists, and so read every body, before an earlier shuffle.
+    rows = parsed.select(*keep, F.posexplode_outer("rooms").alias("position", "_elem")).where("position is not null")
     elem = F.from_json(F.col("_elem"), "struct<name: string, power: string>")
     power = F.coalesce(parse_number(elem.getField("power")), F.lit(DEFAULT_POWER))
     return rows.select(
