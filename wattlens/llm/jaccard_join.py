@@ -237,7 +237,8 @@ def jaccard_groups(docs: DataFrame, percent: int = 85, width: int = 4, key: str
 
     kind = "key long, digest long, n long, name long, spot long, cells binary, shard int, first long, segments binary, owners binary"
     # The segments are most of the data, so they are only shuffled and never written to a table.
-    dealt = map_batches(named, read, kind).repartition("shard").sortWithinPartitions("shard")
+    # The number of parts is given, so that none are put together and a task reads few shards into memory.
+    dealt = map_batches(named, read, kind).repartition(shards, "shard").sortWithinPartitions("shard")
     indexed = stored(map_batches(dealt, crowded, "key long, digest long, n long, name long, spot long, cells binary, segment long"), "shingle-sets")
     rows, met = indexed.where("segment is null").select(*row), indexed.where("segment is not null").select("segment", "spot")
     shared = stored(met.join(rows.select("spot", "name").where("spot is not null"), "spot").select("segment", "name").distinct(), "segment-sets")

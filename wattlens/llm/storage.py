@@ -90,5 +90,6 @@ def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterat
         for columns in work(batches):
             made = [columns[f.name] for f in arrow]
             yield pa.RecordBatch.from_arrays([c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(made, arrow)], schema=arrow)
+        pa.default_memory_pool().release_unused()  # Spark keeps the process for later tasks
 
     return df.mapInArrow(run, kind)
